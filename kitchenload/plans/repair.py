@@ -110,13 +110,19 @@ def cascade_levels(group: str, gates: list[tuple[int, float]], extra: list[tuple
     return levels
 
 
-TICKET_LEVELS = cascade_levels("product_key", [(25, 0.5)] * 3, [])
-TABLE_LEVELS = cascade_levels("guests", [(30, 0.7), (30, 0.7), (25, 0.5)], [(20, 0.5), (5, 0.5)])
+def ticket_levels() -> list[Level]:
+    """Eleven levels over (store, product): gates of 25 values and half the rows."""
+    return cascade_levels("product_key", [(25, 0.5)] * 3, [])
+
+
+def table_levels() -> list[Level]:
+    """Thirteen levels over (store, party size), then party size alone twice."""
+    return cascade_levels("guests", [(30, 0.7), (30, 0.7), (25, 0.5)], [(20, 0.5), (5, 0.5)])
 
 
 def impute_ticket(items: DataFrame) -> DataFrame:
     df = with_week_keys(items.withColumn("ticket_valid", ticket_valid()))
-    out = impute_cascade(df, "line_id", "ticket_valid", TICKET_LEVELS, out="ticket_filled")
+    out = impute_cascade(df, "line_id", "ticket_valid", ticket_levels(), out="ticket_filled")
     fallback = F.col("ticket_filled").isNull() & F.col("sent_time").isNotNull()
     return out.withColumn("level", F.when(fallback, 12).otherwise(F.col("level"))).withColumn(
         "ticket_filled", F.coalesce(F.col("ticket_filled"), F.col("sent_time"))
@@ -133,7 +139,7 @@ def impute_table(items: DataFrame) -> DataFrame:
     g = guest_estimate_frame(items).select(*CHECK_DAY, "guests")
     on = items.where(on_premise("channel_name")).join(g, on=CHECK_DAY, how="inner")
     df = with_week_keys(on.withColumn("table_valid", table_valid()))
-    return impute_cascade(df, "line_id", "table_valid", TABLE_LEVELS, out="table_filled")
+    return impute_cascade(df, "line_id", "table_valid", table_levels(), out="table_filled")
 
 
 def table_time_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
