@@ -385,3 +385,45 @@ def repaired_items(spark: SparkSession, data_dir: str, min_product_lines: int =
     ticket and table imputation and rebuilt timestamps; written as the filled item table."""
     df = repaired_items_frame(Tables(spark, data_dir), min_product_lines)
     return write_table(df, new_run_dir(spark, "repaired_items"), partition_by=["business_date"])
+
+
+def outlier_trim_tiered(spark: SparkSession, data_dir: str, dense: int = 200, floor: int = 60,
+                        keep: float = 0.7, max_passes: int = 11, min_rule_a: int = 150) -> DataFrame:
+    """Iteratively trim ticket-time outliers per tier.
+
+    Tickets under ``floor`` seconds are dropped first.  Non-holiday lines in
+    (store, product, weekday flag, hour) groups of at least ``dense`` lines
+    form the dense tier, trimmed within those groups; other non-holiday lines
+    form the sparse tier, regrouped by product category in place of product;
+    holiday lines are trimmed by (store, category, hour).  Rule (a) is skipped
+    for sparse and holiday groups under ``min_rule_a`` lines.  Returns the kept
+    lines with their tier, group and number of passes.
+    """
+    from kitchenload.operators.trim import trim_outliers
+
+    t = Tables(spark, data_dir)
+    items = kitchen_items_frame(t).where(F.col("ticket_time").isNotNull() & (F.col("ticket_time") >= floor))
+    p = t.products.select("product_key", "major_code_name", "minor_code_name")
+    x = items.join(p, on="product_key", how="left").withColumn("wk", mon_fri("business_date"))
+    cat = F.concat_ws("|", F.coalesce("major_code_name", F.lit("")), F.coalesce("minor_code_name", F.lit("")))
+    dense_key = F.concat_ws("|", "store_key", "product_key", "wk", "full_hour")
+    size = x.where(F.col("holiday") == 0).groupBy(dense_key.alias("_dk")).agg(F.count(F.lit(1)).alias("_dn"))
+    x = x.withColumn("_dk", dense_key).join(size, on="_dk", how="left")
+    tier = (
+        F.when(F.col("holiday") == 1, "holiday")
+        .when(F.col("_dn") >= dense, "dense")
+        .otherwise("sparse")
+    )
+    group = (
+        F.when(F.col("tier") == "holiday", F.concat_ws("|", "store_key", cat, "full_hour"))
+        .when(F.col("tier") == "dense", F.col("_dk"))
+        .otherwise(F.concat_ws("|", "store_key", cat, "wk", "full_hour"))
+    )
+    x = x.withColumn("tier", tier).withColumn("trim_group", F.concat_ws("#", "tier", group))
+    x = x.select("line_id", "store_key", "business_date", "product_key", "station_name", "holiday", "tier",
+                 "trim_group", "ticket_time")
+    dense_rows = trim_outliers(x.where(F.col("tier") == "dense"), "ticket_time", "trim_group",
+                               ["store_key", "tier"], keep, max_passes, 0)
+    other = trim_outliers(x.where(F.col("tier") != "dense"), "ticket_time", "trim_group",
+                          ["store_key", "tier"], keep, max_passes, min_rule_a)
+    return dense_rows.unionByName(other).withColumnRenamed("_passes", "passes")
