@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitchenload.functions.timefuncs import MICROS_PER_MINUTE, epoch_micros, from_epoch_micros
+from kitchenload.session import checkpoint_dir
 
 _KIND_END, _KIND_PROBE, _KIND_START_STRICT = 0, 1, 2
 
@@ -86,6 +87,10 @@ def point_concurrency(
     events = starts.unionByName(ends).unionByName(pr)
     chunk_us = chunk_minutes * MICROS_PER_MINUTE
     events = events.withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_us)).cast("long"))
+    # The event table feeds up to four branches (chunk totals and running sums,
+    # for all intervals and per excluded key); materialise it once.
+    checkpoint_dir(events.sparkSession)
+    events = events.checkpoint()
 
     totals = _running_sums(events, keys, wnames, chunk_us, "_a_")
     exw = list(exclude_weights) if exclude_weights is not None else wnames

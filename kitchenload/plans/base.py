@@ -23,6 +23,7 @@ from kitchenload.functions.timefuncs import (
     signed_seconds,
 )
 from kitchenload.operators.dedup import distinct_by, latest_version
+from kitchenload.session import checkpoint_dir
 from kitchenload.sources.tables import Tables
 
 CHECK_KEY = ["date_key", "store_key", "check_num"]
@@ -59,6 +60,29 @@ def bumped_lines(t: Tables) -> DataFrame:
     )
 
 
+LINE_COLUMNS = [
+    "line_id", "store_key", "business_date", "check_num", "order_minute", "order_start_ts", "bumped_ts",
+    "station_name", "service",
+]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's reliable checkpoint folder and continue from it.
+
+    Used for narrow tables that a job reads several times (lines, orders):
+    they are computed once, and a lost executor never replays their lineage.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def load_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Materialised bumped lines and orders, and the table visits built on them."""
+    lines = materialize(bumped_lines(t).select(*LINE_COLUMNS))
+    ords = materialize(orders_from_lines(lines))
+    return lines, ords, visits_from(ords, t.checks)
+
+
 def orders_from_lines(lines: DataFrame, extra_keys: tuple[str, ...] = ("service",)) -> DataFrame:
     """Reduce lines to orders; ``lines`` needs order_minute and station_name.
 

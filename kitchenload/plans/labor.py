@@ -18,7 +18,7 @@ from kitchenload.functions.categories import COMBO_SEPARATOR, EXPO_STATION, stat
 from kitchenload.functions.mathfuncs import round_even
 from kitchenload.functions.timefuncs import weekday
 from kitchenload.operators.intervals import point_concurrency
-from kitchenload.plans.base import ORDER_KEY, STORE_DAY, orders
+from kitchenload.plans.base import ORDER_KEY, STORE_DAY, materialize, orders
 from kitchenload.session import new_run_dir
 from kitchenload.sources.extracts import (
     employee_minutes_frame,
@@ -193,7 +193,7 @@ def staff_on_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order and station, station-assigned employees clocked in at the order's start."""
     t = Tables(spark, data_dir)
     st = kitchen_stations(t.stations)
-    counts = staff_counts(orders(t), assigned_punches(t), st)
+    counts = staff_counts(materialize(orders(t)), assigned_punches(t), st)
     return staff_long(counts, st)
 
 
@@ -202,7 +202,7 @@ def orders_with_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     column per station) is written, the summary columns are returned."""
     t = Tables(spark, data_dir)
     st = kitchen_stations(t.stations)
-    ords = orders(t)
+    ords = materialize(orders(t))
     counts = staff_counts(ords, assigned_punches(t), st)
     wide = ords.join(counts, on=ORDER_KEY, how="left").na.fill(0, subset=[f"w{i}" for i in range(len(st))])
     total = sum((F.col(f"w{i}") for i in range(len(st))), F.lit(0).cast("long"))

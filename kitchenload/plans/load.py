@@ -16,9 +16,7 @@ from kitchenload.plans.base import (
     ORDER_KEY,
     STORE_DAY,
     VISIT_BASE_SQL,
-    bumped_lines,
-    orders_from_lines,
-    visits_from,
+    load_inputs,
 )
 from kitchenload.session import new_run_dir
 from kitchenload.sources.sinks import write_table
@@ -70,10 +68,7 @@ def point_load(lines: DataFrame, ords: DataFrame, visits: DataFrame,
 
 
 def _inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    lines = bumped_lines(t)
-    ords = orders_from_lines(lines)
-    visits = visits_from(ords, t.checks)
-    return lines, ords, visits
+    return load_inputs(t)
 
 
 def concurrent_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kitchenload.functions.timefuncs import floor_to_slot, hhmm_label, holiday_flag, weekday
 from kitchenload.operators.intervals import slot_overlap, slot_spine_from
-from kitchenload.plans.base import STORE_DAY, bumped_lines, orders_from_lines, visits_from
+from kitchenload.plans.base import STORE_DAY, bumped_lines, load_inputs, materialize, orders_from_lines
 from kitchenload.plans.load import load_intervals
 from kitchenload.session import new_run_dir
 from kitchenload.sources.sinks import write_table
@@ -29,9 +29,7 @@ def slot_spine(lines: DataFrame) -> DataFrame:
 
 
 def slot_load_frame(t: Tables) -> DataFrame:
-    lines = bumped_lines(t)
-    ords = orders_from_lines(lines)
-    visits = visits_from(ords, t.checks)
+    lines, ords, visits = load_inputs(t)
     spine = slot_spine(lines)
     ivl = load_intervals(lines, ords, visits).withColumnRenamed("seated_guests", "guests")
     counts = slot_overlap(
@@ -60,7 +58,7 @@ def slot_load_table(spark: SparkSession, data_dir: str, write: bool = True) -> D
 
 
 def slot_station_items_frame(t: Tables) -> DataFrame:
-    lines = bumped_lines(t)
+    lines = materialize(bumped_lines(t))
     spine = slot_spine(lines)
     counts = slot_overlap(
         lines, spine, STORE_DAY, "order_start_ts", "bumped_ts", weights={"items": None},
@@ -75,7 +73,7 @@ def slot_station_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slot_bottlenecks_frame(t: Tables) -> DataFrame:
-    lines = bumped_lines(t)
+    lines = materialize(bumped_lines(t))
     ords = orders_from_lines(lines)
     spine = slot_spine(lines)
     counts = slot_overlap(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kitchenload.operators.intervals import point_concurrency
 from kitchenload.operators.sampling import uniform_sample
+from kitchenload.plans.base import materialize
 from kitchenload.session import new_run_dir
 from kitchenload.sources.extracts import ITEM_COLUMNS, kitchen_items_frame
 from kitchenload.sources.sinks import write_table
@@ -26,7 +27,7 @@ STATION_KEY = ["store_key", "business_date", "station_name"]
 
 def station_load_frame(items: DataFrame, keep_zero: bool = False) -> DataFrame:
     """Per item line: lines cooking at its station at its cooking start."""
-    live = items.where(F.col("bumped_ts").isNotNull())
+    live = materialize(items.where(F.col("bumped_ts").isNotNull()))
     counts = point_concurrency(
         live, live.select(*STATION_KEY, "line_id", "cooking_ts"), keys=STATION_KEY,
         start="cooking_ts", end="bumped_ts", probe_time="cooking_ts",
