@@ -14,7 +14,7 @@ from kitchenload.operators.intervals import point_concurrency
 from kitchenload.operators.sampling import uniform_sample
 from kitchenload.plans.base import materialize
 from kitchenload.session import new_run_dir
-from kitchenload.sources.extracts import ITEM_COLUMNS, kitchen_items_frame
+from kitchenload.sources.extracts import ITEM_COLUMNS, KITCHEN_ITEMS_SQL, kitchen_items_frame
 from kitchenload.sources.sinks import write_table
 from kitchenload.sources.tables import Tables
 
@@ -108,3 +108,31 @@ def station_load_sample(spark: SparkSession, data_dir: str, n: int = 2_000_000,
         "line_id", "store_key", "business_date", "station_name", "item_at_station", "order_time"
     )
     return uniform_sample(sl, n, seed, ["line_id"])
+
+
+# Reference SQL (DuckDB): the staged items and station load as a naive self-join.
+KITCHEN_ITEM_EXTRACT_SQL = "WITH" + KITCHEN_ITEMS_SQL + """
+SELECT line_id, store_key, business_date, check_num, product_key, station_name, channel_name, guest_count,
+       table_open_minutes, full_hour, quarter_hour, holiday, order_minute, ticket_time, cook_time, order_time, rnk
+FROM items"""
+
+STATION_LOAD_BASE_SQL = "WITH" + KITCHEN_ITEMS_SQL + """,
+sl AS (
+  SELECT i.line_id, i.store_key, i.business_date, i.full_hour, i.holiday, i.station_name, i.ticket_time,
+         i.cook_time, i.order_time, CAST(count(*) AS BIGINT) AS item_at_station
+  FROM items i JOIN items j
+    ON j.store_key = i.store_key AND j.business_date = i.business_date AND j.station_name = i.station_name
+   AND j.cooking_ts < i.cooking_ts AND j.bumped_ts > i.cooking_ts
+  WHERE i.bumped_ts IS NOT NULL
+  GROUP BY ALL
+)"""
+
+STATION_LOAD_SQL = STATION_LOAD_BASE_SQL + "\nSELECT * FROM sl"
+
+STATION_LOAD_AVERAGES_SQL = STATION_LOAD_BASE_SQL + """
+SELECT scope, station_name, item_at_station, avg(ticket_time) AS avg_ticket, avg(cook_time) AS avg_cook,
+       avg(order_time) AS avg_order, CAST(count(*) AS BIGINT) AS n
+FROM (SELECT 'all' AS scope, * FROM sl
+      UNION ALL
+      SELECT CASE WHEN holiday = 1 THEN 'holiday' ELSE 'regular' END AS scope, * FROM sl)
+GROUP BY scope, station_name, item_at_station"""

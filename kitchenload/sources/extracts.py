@@ -124,3 +124,63 @@ def employee_minutes_frame(
         "business_date", "store_key", "hour", "employee_key", "job_name", "labor_category",
         "actual_labor_minutes",
     )
+
+
+# Reference SQL (DuckDB) for the staged item table, as plain joins and windows.
+KITCHEN_ITEMS_SQL = """
+cur_checks AS (
+  SELECT * FROM checks
+  QUALIFY row_number() OVER (PARTITION BY date_key, store_key, check_num
+                             ORDER BY modified_ts DESC, txn_id DESC) = 1
+),
+items0 AS (
+  SELECT l.*, s.station_name, c.channel_name, c.guest_count, c.table_open_minutes,
+         CAST((l.time_key - 1) // 4 AS INTEGER) AS full_hour,
+         (l.time_key - 1) / 4.0 AS quarter_hour,
+         CASE WHEN cal.nat_holiday_desc IS NULL THEN 0
+              WHEN regexp_matches(cal.nat_holiday_desc, '^[0-9]{2}/[0-9]{2}/[0-9]') THEN 0
+              ELSE 1 END AS holiday,
+         date_trunc('minute', l.order_start_ts) AS order_minute,
+         CAST(epoch(date_trunc('second', l.bumped_ts)) - epoch(date_trunc('second', l.normal_ts)) AS BIGINT)
+           AS ticket_time,
+         CAST(epoch(date_trunc('second', l.bumped_ts)) - epoch(date_trunc('second', l.cooking_ts)) AS BIGINT)
+           AS cook_time,
+         CAST(epoch(date_trunc('second', l.bumped_ts)) - epoch(date_trunc('second', l.order_start_ts))
+              AS BIGINT) AS order_time
+  FROM (SELECT * FROM kitchen_lines
+        QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_ts) = 1) l
+  JOIN stations s ON s.station_key = l.station_key AND s.station_name <> 'KMEXPO'
+  JOIN cur_checks c
+    ON c.date_key = l.date_key AND c.store_key = l.store_key AND c.check_num = l.check_num
+  LEFT JOIN calendar_days cal ON cal.date_key = l.date_key
+  WHERE upper(trim(l.course_name)) = 'ENTREES'
+    AND NOT EXISTS (SELECT 1 FROM staff_meals m
+                    WHERE m.date_key = l.date_key AND m.store_key = l.store_key
+                      AND m.check_num = l.check_num)
+),
+items AS (
+  SELECT *, CAST(row_number() OVER (
+           PARTITION BY store_key, business_date, check_num, product_key, station_name, order_minute
+           ORDER BY ticket_time DESC NULLS LAST, line_id ASC) AS INTEGER) AS rnk
+  FROM items0
+)"""
+
+LABOR_CATEGORY_SQL = """
+SELECT store_key, business_date, labor_category, hour_description,
+       CAST(CASE WHEN regexp_matches(trim(hour_description), '^[0-9]{1,2} (AM|PM)$')
+                  AND CAST(split_part(trim(hour_description), ' ', 1) AS INTEGER) BETWEEN 1 AND 12
+            THEN CAST(split_part(trim(hour_description), ' ', 1) AS INTEGER) % 12
+                 + CASE WHEN split_part(trim(hour_description), ' ', 2) = 'PM' THEN 12 ELSE 0 END
+            END AS INTEGER) AS hour,
+       actual_labor_hrs
+FROM category_hours
+WHERE store_key NOT IN (-1, -2) AND business_date IS NOT NULL"""
+
+EMPLOYEE_MINUTES_SQL = """
+SELECT business_date, store_key, hour, employee_key, job_name, labor_category, actual_labor_minutes
+FROM labor_minutes WHERE labor_category = 'Cook'"""
+
+LABOR_SCHEDULE_SQL = """
+SELECT shift_id, business_date, store_key, employee_key, employee_num, schedule_start, schedule_end,
+       shift_name, job_name, labor_category, location_name
+FROM shifts QUALIFY row_number() OVER (PARTITION BY shift_id ORDER BY shift_id) = 1"""

@@ -19,6 +19,14 @@ def duck_query(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _num(v) -> str:
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return "<NA>"
+    if float(v).is_integer():
+        return str(int(v))
+    return repr(float(v))
+
+
 def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -26,7 +34,7 @@ def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s):
             out[c] = pd.to_datetime(s).dt.tz_localize(None).astype("datetime64[us]").astype(str)
         elif pd.api.types.is_float_dtype(s):
-            out[c] = s.round(digits).astype(str)
+            out[c] = s.round(digits).map(_num)
         elif pd.api.types.is_integer_dtype(s) or str(s.dtype).startswith("Int"):
             out[c] = s.astype("Int64").astype(str)
         else:
