@@ -166,15 +166,15 @@ def slot_overlap(
     bounds = spine.groupBy(*keys).agg(
         F.min(epoch_micros(slot_col)).alias("_lo"), F.max(epoch_micros(slot_col)).alias("_hi")
     )
-    ivl = intervals.where(
-        F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(end) > F.col(start))
-    ).select(
+    # The condition is applied literally: an interval whose end precedes its
+    # start still overlaps a slot that contains both instants.
+    ivl = intervals.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
         *keys, *group_cols,
         epoch_micros(start).alias("_s"), epoch_micros(end).alias("_e"),
         *[(F.coalesce(F.col(src).cast("long"), F.lit(0)) if src else F.lit(1).cast("long")).alias(n)
           for n, src in weights.items()],
     )
-    # First slot with slot_end > start, last slot with slot_start < end.
+    # Slots with slot_start in (start - width, end): first and last such slot.
     first = F.floor(F.col("_s") / F.lit(width)) * width
     last = (F.ceil(F.col("_e") / F.lit(width)) - 1) * width
     lo = F.greatest(first, F.col("_lo")).cast("long")

@@ -53,3 +53,39 @@ def business_clock_frame(lines: DataFrame) -> DataFrame:
 def business_clock_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clock labels and quarter, half and full hour per line; past midnight counts as 24+."""
     return business_clock_frame(distinct_lines(Tables(spark, data_dir).kitchen_lines))
+
+
+# Reference SQL (DuckDB) for the calendar and clock features.
+CALENDAR_FEATURES_SQL = """
+SELECT date_key, business_date, CAST(isodow(business_date) - 1 AS INTEGER) AS weekday,
+       dayname(business_date) AS weekday_name, CAST(week(business_date) AS INTEGER) AS iso_week,
+       CASE WHEN isodow(business_date) <= 5 THEN 1 ELSE 0 END AS mon_fri,
+       CAST(month(business_date) AS INTEGER) AS month, CAST(year(business_date) AS INTEGER) AS year,
+       strftime(business_date, '%B, %Y') AS month_label,
+       CASE WHEN nat_holiday_desc IS NULL THEN 0
+            WHEN regexp_matches(nat_holiday_desc, '^[0-9]{2}/[0-9]{2}/[0-9]') THEN 0 ELSE 1 END AS holiday
+FROM calendar_days"""
+
+HOLIDAY_GROUPS_SQL = """
+SELECT date_key, business_date, grp AS holiday_group,
+       CASE WHEN grp IN ('Mothers Day', 'Christmas', 'Valentines Day', 'Fathers Day') THEN 1 ELSE 0 END AS busy
+FROM (
+  SELECT date_key, business_date,
+         CASE WHEN contains(base, 'New Year') THEN 'New Year'
+              WHEN contains(base, 'Thanksgiving') THEN 'Thanksgiving'
+              WHEN contains(base, 'Christmas') THEN 'Christmas' ELSE base END AS grp
+  FROM (SELECT *, left(nat_holiday_desc, greatest(length(nat_holiday_desc) - 7, 0)) AS base
+        FROM calendar_days
+        WHERE nat_holiday_desc IS NOT NULL
+          AND NOT regexp_matches(nat_holiday_desc, '^[0-9]{2}/[0-9]{2}/[0-9]')))"""
+
+BUSINESS_CLOCK_SQL = """
+SELECT line_id, time_key, start, printf('%02d:%02d', h, m) AS start_label,
+       printf('%02d:%02d', h, CASE WHEN m >= 30 THEN 30 ELSE 0 END) AS half_label, quarter,
+       floor(quarter * 2) / 2 AS half, CAST(floor(floor(quarter * 2) / 2) AS INTEGER) AS hour
+FROM (
+  SELECT *, h + m / 60.0 + CASE WHEN h < 4 OR start = 400 THEN 24 ELSE 0 END AS quarter
+  FROM (
+    SELECT line_id, time_key, CAST((time_key - 1) // 4 AS INTEGER) AS h, CAST(((time_key - 1) % 4) * 15 AS INTEGER) AS m,
+           CAST(((time_key - 1) // 4) * 100 + ((time_key - 1) % 4) * 15 AS INTEGER) AS start
+    FROM kitchen_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_ts) = 1))"""

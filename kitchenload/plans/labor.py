@@ -21,6 +21,7 @@ from kitchenload.operators.intervals import point_concurrency
 from kitchenload.plans.base import ORDER_KEY, STORE_DAY, materialize, orders
 from kitchenload.session import new_run_dir
 from kitchenload.sources.extracts import (
+    LABOR_CATEGORY_SQL,
     employee_minutes_frame,
     kitchen_items_frame,
     labor_category_frame,
@@ -423,3 +424,12 @@ def store_labor_features_frame(t: Tables) -> DataFrame:
 def store_labor_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store, the 90th percentile of cook, prep and server hours over its item rows."""
     return store_labor_features_frame(Tables(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the wide category hours.
+CATEGORY_HOURS_WIDE_SQL = "WITH ch AS (" + LABOR_CATEGORY_SQL + """)
+SELECT store_key, business_date, hour,
+       coalesce(sum(actual_labor_hrs) FILTER (WHERE labor_category = 'Cook'), 0) AS cook_hrs,
+       coalesce(sum(actual_labor_hrs) FILTER (WHERE labor_category = 'Prep'), 0) AS prep_hrs,
+       coalesce(sum(actual_labor_hrs) FILTER (WHERE labor_category = 'Server'), 0) AS server_hrs
+FROM ch WHERE hour IS NOT NULL GROUP BY ALL"""

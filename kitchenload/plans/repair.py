@@ -21,7 +21,7 @@ from kitchenload.functions.timefuncs import (
 from kitchenload.operators.impute import Level, impute_cascade
 from kitchenload.plans.base import CHECK_KEY, current_checks, distinct_lines, orders_from_lines
 from kitchenload.session import new_run_dir
-from kitchenload.sources.extracts import kitchen_items_frame
+from kitchenload.sources.extracts import KITCHEN_ITEMS_SQL, kitchen_items_frame
 from kitchenload.sources.sinks import write_table
 from kitchenload.sources.tables import Tables
 
@@ -427,3 +427,54 @@ def outlier_trim_tiered(spark: SparkSession, data_dir: str, dense: int = 200, fl
     other = trim_outliers(x.where(F.col("tier") != "dense"), "ticket_time", "trim_group",
                           ["store_key", "tier"], keep, max_passes, min_rule_a)
     return dense_rows.unionByName(other).withColumnRenamed("_passes", "passes")
+
+
+# Reference SQL (DuckDB) for the audits and validity rules.
+REPAIR_QUALITY_REPORT_SQL = """
+WITH d AS (SELECT * FROM kitchen_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_ts) = 1),
+raw AS (SELECT store_key, count(*) AS rows FROM kitchen_lines GROUP BY store_key)
+SELECT d.store_key, CAST(any_value(raw.rows) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_lines,
+       CAST(count(*) FILTER (WHERE bumped_ts IS NULL) AS BIGINT) AS null_bumped,
+       CAST(count(*) FILTER (WHERE sent_time IS NULL) AS BIGINT) AS null_sent,
+       CAST(count(*) FILTER (WHERE epoch_us(bumped_ts) - epoch_us(normal_ts) <= 90000000) AS BIGINT) AS short_tickets,
+       CAST(count(*) FILTER (WHERE epoch_us(bumped_ts) - epoch_us(normal_ts) < 0) AS BIGINT) AS negative_tickets,
+       min(business_date) AS first_date, max(business_date) AS last_date,
+       CAST(count(*) FILTER (WHERE CAST(order_start_ts AS DATE) > business_date) AS BIGINT) AS after_midnight
+FROM d JOIN raw ON raw.store_key = d.store_key GROUP BY d.store_key"""
+
+LATE_LINE_AUDIT_SQL = """
+WITH d AS (SELECT *, (epoch_us(loaded_ts) - epoch_us(coalesce(bumped_ts, normal_ts))) / 3600000000.0 AS delay
+           FROM kitchen_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_ts) = 1),
+raw AS (SELECT store_key, business_date, count(*) AS rows FROM kitchen_lines GROUP BY ALL)
+SELECT d.store_key, d.business_date, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE delay > 24) AS BIGINT) AS late_lines, max(delay) AS max_delay_hours,
+       CAST(any_value(raw.rows) - count(*) AS BIGINT) AS repeated
+FROM d JOIN raw ON raw.store_key = d.store_key AND raw.business_date = d.business_date
+GROUP BY d.store_key, d.business_date"""
+
+TABLE_TIME_VALIDITY_SQL = """
+SELECT date_key, store_key, check_num, table_open_minutes,
+       CASE WHEN channel_name IN ('Dining Room', 'Bar', 'Bar Dining', 'Patio')
+             AND table_open_minutes BETWEEN 30 AND 300 THEN table_open_minutes END AS table_valid
+FROM checks
+QUALIFY row_number() OVER (PARTITION BY date_key, store_key, check_num ORDER BY modified_ts DESC, txn_id DESC) = 1"""
+
+GUEST_ESTIMATE_SQL = "WITH" + KITCHEN_ITEMS_SQL + """
+SELECT store_key, business_date, check_num, any_value(guest_count) AS guest_count,
+       CAST(count(*) AS BIGINT) AS n_items,
+       CAST(CASE WHEN any_value(channel_name) NOT IN ('Dining Room', 'Bar', 'Bar Dining', 'Patio')
+                   OR any_value(channel_name) IS NULL OR any_value(guest_count) IS NULL
+                   OR any_value(guest_count) <= 0
+                 THEN count(*) ELSE any_value(guest_count) END AS BIGINT) AS guests
+FROM items GROUP BY store_key, business_date, check_num"""
+
+TICKET_TIME_VALIDITY_SQL = "WITH" + KITCHEN_ITEMS_SQL + """
+SELECT line_id, ticket_time, sent_time,
+       CASE WHEN ticket_time IS NULL OR ticket_time <= 90 THEN NULL
+            WHEN coalesce(sent_time, 0) <> 0 AND ticket_time / sent_time < 0.3 THEN NULL
+            ELSE ticket_time END AS ticket_valid
+FROM items"""
+
+FREQUENT_PRODUCTS_SQL = "WITH" + KITCHEN_ITEMS_SQL + """
+SELECT store_key, product_key, CAST(count(*) AS BIGINT) AS n_lines FROM items
+GROUP BY ALL HAVING count(*) >= 100"""

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from kitchenload.functions.timefuncs import floor_to_slot, hhmm_label, holiday_flag, weekday
 from kitchenload.operators.intervals import slot_overlap, slot_spine_from
-from kitchenload.plans.base import STORE_DAY, bumped_lines, load_inputs, materialize, orders_from_lines
+from kitchenload.plans.base import (
+    STORE_DAY,
+    VISIT_BASE_SQL,
+    bumped_lines,
+    load_inputs,
+    materialize,
+    orders_from_lines,
+)
 from kitchenload.plans.load import load_intervals
 from kitchenload.session import new_run_dir
 from kitchenload.sources.sinks import write_table
@@ -194,3 +201,66 @@ def order_time_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     return o.groupBy("store_key", "weekday", "half").agg(
         F.count(F.lit(1)).alias("n_orders"), F.avg(F.col("order_seconds") / 60.0).alias("mean_minutes")
     )
+
+
+# Reference SQL (DuckDB): slot load as naive overlap joins against the spine.
+SLOT_BASE_SQL = VISIT_BASE_SQL + """,
+spine AS (
+  SELECT DISTINCT store_key, business_date,
+         make_timestamp((epoch_us(order_start_ts) // 900000000) * 900000000) AS slot_start
+  FROM blines
+),
+slots AS (
+  SELECT s.store_key, s.business_date, s.slot_start, s.slot_start + INTERVAL 15 MINUTE AS slot_end,
+    CAST(CASE WHEN c.nat_holiday_desc IS NULL THEN 0
+              WHEN regexp_matches(c.nat_holiday_desc, '^[0-9]{2}/[0-9]{2}/[0-9]') THEN 0 ELSE 1 END
+         AS INTEGER) AS holiday,
+    (SELECT count(*) FROM ords o WHERE o.store_key = s.store_key AND o.business_date = s.business_date
+       AND o.service = 'on' AND o.order_start_ts < s.slot_start + INTERVAL 15 MINUTE
+       AND o.bumped_ts > s.slot_start) AS on_orders,
+    (SELECT count(*) FROM ords o WHERE o.store_key = s.store_key AND o.business_date = s.business_date
+       AND o.service = 'off' AND o.order_start_ts < s.slot_start + INTERVAL 15 MINUTE
+       AND o.bumped_ts > s.slot_start) AS off_orders,
+    (SELECT count(*) FROM blines o WHERE o.store_key = s.store_key AND o.business_date = s.business_date
+       AND o.service = 'on' AND o.order_start_ts < s.slot_start + INTERVAL 15 MINUTE
+       AND o.bumped_ts > s.slot_start) AS on_items,
+    (SELECT count(*) FROM blines o WHERE o.store_key = s.store_key AND o.business_date = s.business_date
+       AND o.service = 'off' AND o.order_start_ts < s.slot_start + INTERVAL 15 MINUTE
+       AND o.bumped_ts > s.slot_start) AS off_items,
+    (SELECT coalesce(sum(v.guests), 0) FROM visits v WHERE v.store_key = s.store_key
+       AND v.business_date = s.business_date AND v.open_ts < s.slot_start + INTERVAL 15 MINUTE
+       AND v.close_ts > s.slot_start) AS guests
+  FROM spine s LEFT JOIN calendar_days c ON c.business_date = s.business_date
+)"""
+
+SLOT_LOAD_TABLE_SQL = SLOT_BASE_SQL + """
+SELECT store_key, business_date, slot_start, slot_end, holiday, CAST(on_orders AS BIGINT) AS on_orders,
+       CAST(off_orders AS BIGINT) AS off_orders, CAST(on_items AS BIGINT) AS on_items,
+       CAST(off_items AS BIGINT) AS off_items, CAST(guests AS BIGINT) AS guests
+FROM slots"""
+
+WEEKLY_PROFILE_SQL = SLOT_BASE_SQL + """
+SELECT store_key, CAST(isodow(business_date) - 1 AS INTEGER) AS weekday, strftime(slot_start, '%H:%M') AS slot_time,
+       CAST(count(*) AS BIGINT) AS n_days, avg(on_items + off_items) AS mean_items,
+       avg(on_orders + off_orders) AS mean_orders, avg(guests) AS mean_guests, avg(off_items) AS mean_off_items
+FROM slots WHERE holiday = 0 GROUP BY ALL"""
+
+SLOT_STATION_ITEMS_SQL = VISIT_BASE_SQL + """,
+spine AS (
+  SELECT DISTINCT store_key, business_date,
+         make_timestamp((epoch_us(order_start_ts) // 900000000) * 900000000) AS slot_start
+  FROM blines
+)
+SELECT s.store_key, s.business_date, s.slot_start, l.station_name, CAST(count(*) AS BIGINT) AS items
+FROM spine s JOIN blines l
+  ON l.store_key = s.store_key AND l.business_date = s.business_date
+ AND l.order_start_ts < s.slot_start + INTERVAL 15 MINUTE AND l.bumped_ts > s.slot_start
+GROUP BY ALL"""
+
+ORDER_TIME_BY_SLOT_SQL = VISIT_BASE_SQL + """
+SELECT store_key, CAST(isodow(business_date) - 1 AS INTEGER) AS weekday,
+       floor((hour(order_start_ts) + minute(order_start_ts) / 60.0
+              + CASE WHEN hour(order_start_ts) < 4 OR (hour(order_start_ts) = 4 AND minute(order_start_ts) = 0)
+                     THEN 24 ELSE 0 END) * 2) / 2 AS half,
+       CAST(count(*) AS BIGINT) AS n_orders, avg(order_seconds / 60.0) AS mean_minutes
+FROM ords GROUP BY ALL"""

@@ -128,3 +128,45 @@ def channel_trend_report(spark: SparkSession, data_dir: str, paths: Sequence[str
     )
     stores = trend.where(F.col("scope") == "store").join(top, on="key", how="left_semi")
     return trend.where(F.col("scope") == "chain").unionByName(stores)
+
+
+# Reference SQL (DuckDB) for the trend tables.
+DAILY_SQL = """
+daily AS (
+  SELECT store_key, business_date, channel, CAST(sum(num_orders) AS BIGINT) AS num_orders,
+         sum(sales_amt) AS sales_amt
+  FROM (SELECT *, CASE WHEN channel_name IN ('Bar', 'Dining Room', 'Bar Dining', 'Patio') THEN 'On-Premise'
+                       WHEN channel_name IN ('Banquet', 'Café') THEN 'Banquet' ELSE channel_name END AS channel
+        FROM daily_sales)
+  WHERE channel <> 'Banquet' AND coalesce(dessert_only_checks, 0) = 0
+  GROUP BY store_key, business_date, channel
+)"""
+
+DAILY_CHANNEL_SALES_SQL = "WITH" + DAILY_SQL + "\nSELECT * FROM daily"
+
+CHANNEL_MIX_SQL = "WITH" + DAILY_SQL + """,
+chain AS (
+  SELECT month, channel, avg(o) AS mo, avg(s) AS ms
+  FROM (SELECT strftime(business_date, '%Y-%m') AS month, business_date, channel, sum(num_orders) AS o,
+               sum(sales_amt) AS s FROM daily GROUP BY ALL)
+  GROUP BY ALL
+)
+SELECT month, channel, mo / sum(mo) OVER (PARTITION BY month) AS share_orders,
+       ms / sum(ms) OVER (PARTITION BY month) AS share_sales
+FROM chain"""
+
+OFF_PREMISE_SHARE_SQL = "WITH" + DAILY_SQL + """,
+per AS (
+  SELECT store_key,
+         coalesce(avg(num_orders) FILTER (WHERE channel IN ('Delivery', 'Digital', 'To Go Sales')), 0) AS off_o,
+         coalesce(avg(num_orders) FILTER (WHERE channel NOT IN ('Delivery', 'Digital', 'To Go Sales')), 0) AS on_o,
+         coalesce(avg(sales_amt) FILTER (WHERE channel IN ('Delivery', 'Digital', 'To Go Sales')), 0) AS off_s,
+         coalesce(avg(sales_amt) FILTER (WHERE channel NOT IN ('Delivery', 'Digital', 'To Go Sales')), 0) AS on_s
+  FROM daily GROUP BY store_key
+)
+SELECT store_key, off_o AS off_mean_orders, on_o AS on_mean_orders,
+       CASE WHEN off_o + on_o = 0 THEN NULL ELSE off_o / (off_o + on_o) END AS share_orders,
+       CASE WHEN off_s + on_s = 0 THEN NULL ELSE off_s / (off_s + on_s) END AS share_sales,
+       CAST(dense_rank() OVER (ORDER BY CASE WHEN off_o + on_o = 0 THEN NULL ELSE off_o / (off_o + on_o) END
+                               DESC NULLS LAST) AS INTEGER) AS rank
+FROM per"""

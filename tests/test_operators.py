@@ -109,14 +109,16 @@ def test_slot_overlap_equals_brute_force(spark):
     rows = []
     for i in range(300):
         s = rng.randint(0, 200)
-        rows.append((i, rng.randint(0, 1), ts(10, 0, s * 60), ts(10, 0, (s + rng.randint(-3, 50)) * 60)))
+        # made-up intervals, some reversed or empty, ends on and off slot boundaries
+        rows.append((i, rng.randint(0, 1), ts(10, 0, s * 60 + rng.choice([0, 7.5])),
+                     ts(10, 0, (s + rng.randint(-12, 50)) * 60)))
     ivl = spark.createDataFrame(rows, "i long, k long, s timestamp_ntz, e timestamp_ntz")
     slots = sorted({(k, ts(10, 0, rng.randint(0, 16) * 900)) for k in (0, 1) for _ in range(10)})
     spine = spark.createDataFrame(slots, "k long, slot_start timestamp_ntz")
     got = {(r.k, r.slot_start): r.n for r in slot_overlap(ivl, spine, ["k"], "s", "e").collect()}
     for k, st in slots:
         end = st + dt.timedelta(minutes=15)
-        n = sum(1 for r in rows if r[1] == k and r[2] < end and r[3] > st and r[3] > r[2])
+        n = sum(1 for r in rows if r[1] == k and r[2] < end and r[3] > st)
         assert got.get((k, st), 0) == n
 
 
