@@ -52,10 +52,14 @@ def kitchen_items_frame(
     )
     lines = distinct_lines(lines).where(F.upper(F.trim(F.col("course_name"))) == course)
     st = t.stations.where(F.col("station_name") != EXPO_STATION).select("station_key", "station_name")
-    cur = current_checks(t.checks).select(
+    # The same store and date range bounds the check and staff-meal scans; Spark
+    # cannot infer it through the latest-version aggregate.
+    keys = [None if d is None else int(str(d).replace("-", "")) for d in dates]
+    scope = _between("store_key", *stores) & _between("date_key", *keys)
+    cur = current_checks(t.checks.where(scope)).select(
         *CHECK_KEY, "channel_name", "guest_count", "table_open_minutes", "open_hour", "open_minute",
     )
-    meals = t.staff_meals.select(*CHECK_KEY)
+    meals = t.staff_meals.where(scope).select(*CHECK_KEY)
     cal = t.calendar_days.select("date_key", holiday_flag("nat_holiday_desc").alias("holiday"))
     df = (
         lines.join(st, on="station_key", how="inner")
