@@ -21,7 +21,15 @@ def write_table(
     reread: bool = True,
 ) -> DataFrame:
     """Write ``df`` to ``path`` (which must not exist yet) and return the written table."""
-    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        # Co-locate each output partition's rows so every task writes few files.
+        # Store is added to the hash key when present, so one busy date is still
+        # spread over many tasks, each holding whole store-days.
+        spread = [c for c in partition_by] + (["store_key"] if "store_key" in df.columns else [])
+        df_out = df.repartition(*spread)
+    else:
+        df_out = df
+    writer = df_out.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
