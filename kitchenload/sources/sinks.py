@@ -33,12 +33,15 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = (
+            writer.option("header", "true").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        )
     writer.save(path)
     if not reread:
         return df
-    reader = df.sparkSession.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
-    out = reader.schema(df.schema).load(path) if fmt != "csv" else reader.load(path)
-    return out.select(*df.columns)
+        from kitchenload.sources.tables import read_typed_csv
+
+        return read_typed_csv(df.sparkSession, path, df.schema).select(*df.columns)
+    return df.sparkSession.read.format(fmt).schema(df.schema).load(path).select(*df.columns)

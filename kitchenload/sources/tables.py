@@ -99,3 +99,22 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, index_column: str | None = None
+                   ) -> DataFrame:
+    """Read a header CSV stage file with a declared schema.
+
+    Zone-less timestamps may carry a fraction of a second; a saved row-index
+    column (``index_column``) is dropped.
+    """
+    fields = list(schema.fields)
+    if index_column:
+        fields = [T.StructField(index_column, T.StringType(), True)] + fields
+    df = (
+        spark.read.schema(T.StructType(fields)).option("header", "true")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .option("dateFormat", "yyyy-MM-dd").option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
+    )
+    return df.drop(index_column) if index_column else df
