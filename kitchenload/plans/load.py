@@ -258,3 +258,21 @@ SELECT store_key, total_orders, CAST(count(*) AS BIGINT) AS n_orders,
        avg(order_seconds / 60.0) AS mean_minutes,
        quantile_cont(order_seconds / 60.0, 0.5) AS median_minutes
 FROM pl GROUP BY store_key, total_orders HAVING count(*) > 20"""
+
+
+def holiday_load_curve(spark: SparkSession, data_dir: str, min_count: int = 14) -> DataFrame:
+    """Mean order minutes per concurrency level on each named holiday (yearly variants
+    merged), per store, with the busy-holiday flag; levels with more than
+    ``min_count`` orders."""
+    from kitchenload.functions.categories import busy_holiday, holiday_group
+    from kitchenload.functions.timefuncs import holiday_flag
+
+    t = Tables(spark, data_dir)
+    pl = order_point_load_frame(t)
+    cal = t.calendar_days.where(holiday_flag("nat_holiday_desc") == 1).select(
+        "business_date", holiday_group("nat_holiday_desc").alias("holiday_group")
+    )
+    x = pl.join(cal, on="business_date", how="inner").withColumn("busy", busy_holiday("holiday_group"))
+    return load_curve(x, ["store_key", "holiday_group", "busy"], "total_orders", min_count).select(
+        "store_key", "holiday_group", "busy", "total_orders", "n_orders", "mean_minutes", "median_minutes"
+    )

@@ -604,3 +604,39 @@ def neural_order_time(spark: SparkSession, data_dir: str, hidden: int = 130, l2:
 
     pred = data.mapInPandas(score, "set string, order_seconds long, prediction double")
     return _eval_rows(pred)
+
+
+P90_FEATURES = ["on_orders", "off_orders", "on_items", "off_items", "guests_seated", "guests"]
+
+
+def order_time_percentile_regression(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
+                                     days: int = HOLDOUT_DAYS) -> DataFrame:
+    """Per-store least squares of the slot's 90th-percentile order seconds (per party
+    size) on that slot's load; coefficients with inference, plus R-squared and RMSE
+    on fit and hold-out rows as extra rows with term 'r2:<set>' / 'rmse:<set>'."""
+    from kitchenload.plans.reports import slot_order_p90
+
+    checkpoint_dir(spark)
+    rows = slot_order_p90(spark, data_dir).na.drop(subset=P90_FEATURES + ["p90_seconds"])
+    lo, hi = _window(cutoff, days)
+    rows = rows.withColumn(
+        "set", F.when(F.col("business_date") < lo, "fit").when(F.col("business_date") < hi, "holdout")
+        .otherwise("unused")
+    ).checkpoint()
+    g = gram(rows.where(F.col("set") == "fit"), ["store_key"], P90_FEATURES, "p90_seconds")
+    coefs = ols_from_gram(g, ["store_key"], P90_FEATURES).checkpoint()
+    p = predict(rows.where(F.col("set").isin("fit", "holdout")), coefs.select("store_key", "term", "coef"),
+                ["store_key"], P90_FEATURES)
+    res = F.col("p90_seconds") - F.col("prediction")
+    m = p.groupBy("store_key", "set").agg(
+        F.sqrt(F.avg(res * res)).alias("rmse"),
+        (F.lit(1.0) - F.sum(res * res) / (F.var_pop("p90_seconds") * F.count(F.lit(1)))).alias("r2"),
+    )
+    metrics = m.select("store_key", F.explode(F.array(
+        F.struct(F.concat(F.lit("r2:"), "set").alias("term"), F.col("r2").alias("coef")),
+        F.struct(F.concat(F.lit("rmse:"), "set").alias("term"), F.col("rmse").alias("coef")),
+    )).alias("_m")).select("store_key", "_m.term", "_m.coef")
+    nulls = [F.lit(None).cast("double").alias(c) for c in ("se", "t", "p_value")]
+    return coefs.select("store_key", "term", "coef", "se", "t", "p_value").unionByName(
+        metrics.select("store_key", "term", "coef", *nulls)
+    )
