@@ -18,7 +18,7 @@ from kitchenload.functions.categories import COMBO_SEPARATOR, EXPO_STATION, stat
 from kitchenload.functions.mathfuncs import round_even
 from kitchenload.functions.timefuncs import weekday
 from kitchenload.operators.intervals import point_concurrency
-from kitchenload.plans.base import ORDER_KEY, STORE_DAY, materialize, orders
+from kitchenload.plans.base import ORDER_BASE_SQL, ORDER_KEY, STORE_DAY, materialize, orders
 from kitchenload.session import new_run_dir
 from kitchenload.sources.extracts import (
     LABOR_CATEGORY_SQL,
@@ -433,3 +433,50 @@ SELECT store_key, business_date, hour,
        coalesce(sum(actual_labor_hrs) FILTER (WHERE labor_category = 'Prep'), 0) AS prep_hrs,
        coalesce(sum(actual_labor_hrs) FILTER (WHERE labor_category = 'Server'), 0) AS server_hrs
 FROM ch WHERE hour IS NOT NULL GROUP BY ALL"""
+
+
+# Reference SQL (DuckDB): keyword matching as joins on ``contains`` and staff on
+# the clock as a naive inequality join.
+STATION_KEYWORDS_SQL = """
+kw0 AS (
+  SELECT station_key, station_name, contains(station_name, ' / ') AS combo,
+         unnest(CASE WHEN contains(station_name, ' / ') THEN string_split(station_name, ' / ')
+                     ELSE [station_name] END) AS part
+  FROM stations WHERE station_name <> 'KMEXPO'
+),
+kw AS (
+  SELECT station_key, station_name, combo,
+         replace(replace(replace(lower(part), 'broiler', 'broil'), 'sandwich', 'sand'), 'apps', 'app') AS keyword
+  FROM kw0
+),
+asg AS (
+  SELECT p.punch_id, p.store_key, p.business_date, p.employee_num, p.actual_start, p.actual_end, h.station_name
+  FROM (SELECT * FROM time_punches QUALIFY row_number() OVER (PARTITION BY punch_id ORDER BY punch_id) = 1) p
+  JOIN (
+    SELECT DISTINCT p.punch_id, k.station_name, k.combo, k.station_key
+    FROM time_punches p JOIN kw k ON contains(lower(p.location_name), k.keyword)
+    QUALIFY row_number() OVER (PARTITION BY p.punch_id
+                               ORDER BY k.combo, CASE WHEN k.combo THEN k.station_key ELSE -k.station_key END) = 1
+  ) h ON h.punch_id = p.punch_id
+)"""
+
+SHIFT_STATION_MATCH_SQL = "WITH" + STATION_KEYWORDS_SQL + """,
+sh AS (SELECT * FROM shifts QUALIFY row_number() OVER (PARTITION BY shift_id ORDER BY shift_id) = 1),
+hits AS (
+  SELECT DISTINCT sh.shift_id, sh.store_key, sh.business_date, sh.employee_key, k.station_name, k.combo
+  FROM sh JOIN kw k ON contains(lower(sh.location_name), k.keyword)
+)
+SELECT shift_id, store_key, business_date, employee_key, station_name FROM hits WHERE NOT combo
+UNION ALL
+SELECT shift_id, store_key, business_date, employee_key, station_name FROM hits h
+WHERE combo AND NOT EXISTS (SELECT 1 FROM hits s WHERE s.shift_id = h.shift_id AND NOT s.combo)"""
+
+SHIFT_STATION_ASSIGN_SQL = "WITH" + STATION_KEYWORDS_SQL + "\nSELECT * FROM asg"
+
+STAFF_ON_CLOCK_SQL = ORDER_BASE_SQL + "," + STATION_KEYWORDS_SQL + """
+SELECT o.store_key, o.business_date, o.check_num, o.order_minute, a.station_name,
+       CAST(count(*) AS BIGINT) AS staff
+FROM ords o JOIN asg a
+  ON a.store_key = o.store_key AND a.business_date = o.business_date
+ AND a.actual_start <= o.order_start_ts AND a.actual_end > o.order_start_ts
+GROUP BY ALL"""
