@@ -48,8 +48,18 @@ def check_service(checks: DataFrame) -> DataFrame:
 
 
 def bumped_lines(t: Tables) -> DataFrame:
-    """Distinct lines with a bump time, with station name and check service."""
-    lines = distinct_lines(t.kitchen_lines).where(F.col("bumped_ts").isNotNull())
+    """Distinct lines with a bump time, with station name and check service.
+
+    Lines are hash-partitioned once by check (date_key, store, check).  The
+    dedup (copies share their check), the join to the current check version
+    and the reduction to orders all cluster on a superset of that key, so they
+    reuse this one shuffle; a check is small, so no partition key is hot.
+    """
+    lines = (
+        t.kitchen_lines.where(F.col("bumped_ts").isNotNull())
+        .repartition(*CHECK_KEY)
+        .dropDuplicates([*CHECK_KEY, "line_id"])
+    )
     st = t.stations.select("station_key", "station_name")
     svc = check_service(t.checks)
     return (
@@ -61,7 +71,7 @@ def bumped_lines(t: Tables) -> DataFrame:
 
 
 LINE_COLUMNS = [
-    "line_id", "store_key", "business_date", "check_num", "order_minute", "order_start_ts", "bumped_ts",
+    "line_id", "store_key", "business_date", "date_key", "check_num", "order_minute", "order_start_ts", "bumped_ts",
     "station_name", "service",
 ]
 
@@ -79,7 +89,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def load_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Materialised bumped lines and orders, and the table visits built on them."""
     lines = materialize(bumped_lines(t).select(*LINE_COLUMNS))
-    ords = materialize(orders_from_lines(lines))
+    ords = materialize(orders_from_lines(lines, extra_keys=("service", "date_key")).drop("date_key"))
     return lines, ords, visits_from(ords, t.checks)
 
 
@@ -111,7 +121,7 @@ def orders_from_lines(lines: DataFrame, extra_keys: tuple[str, ...] = ("service"
 
 def orders(t: Tables) -> DataFrame:
     """One row per order with its last line, size, service and order time."""
-    out = orders_from_lines(bumped_lines(t))
+    out = orders_from_lines(bumped_lines(t), extra_keys=("service", "date_key"))
     return out.select(
         *ORDER_KEY, "order_start_ts", "bumped_ts", "station_name", "n_items", "service",
         "order_seconds",
