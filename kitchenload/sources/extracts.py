@@ -16,7 +16,7 @@ from kitchenload.functions.timefuncs import (
     seconds_between_truncated,
     truncate_to_minute,
 )
-from kitchenload.plans.base import CHECK_KEY, current_checks, distinct_lines
+from kitchenload.plans.base import CHECK_KEY, current_checks
 from kitchenload.sources.tables import Tables
 
 ITEM_COLUMNS = [
@@ -50,7 +50,13 @@ def kitchen_items_frame(
     lines = t.kitchen_lines.where(
         _between("store_key", *stores) & _between("business_date", *dates)
     )
-    lines = distinct_lines(lines).where(F.upper(F.trim(F.col("course_name"))) == course)
+    # One shuffle by check serves the dedup (copies share their check), the joins
+    # to the check version and staff meals, and the per-check rank window.
+    lines = (
+        lines.where(F.upper(F.trim(F.col("course_name"))) == course)
+        .repartition(*CHECK_KEY)
+        .dropDuplicates([*CHECK_KEY, "line_id"])
+    )
     st = t.stations.where(F.col("station_name") != EXPO_STATION).select("station_key", "station_name")
     # The same store and date range bounds the check and staff-meal scans; Spark
     # cannot infer it through the latest-version aggregate.
@@ -79,7 +85,7 @@ def kitchen_items_frame(
         seconds_between_truncated("order_start_ts", bump).alias("order_time"),
     ).withColumn("holiday", F.coalesce(F.col("holiday"), F.lit(0)))
     w = Window.partitionBy(
-        "store_key", "business_date", "check_num", "product_key", "station_name", "order_minute"
+        "date_key", "store_key", "business_date", "check_num", "product_key", "station_name", "order_minute"
     ).orderBy(F.col("ticket_time").desc_nulls_last(), F.col("line_id").asc())
     return df.withColumn("rnk", F.row_number().over(w))
 
