@@ -4,8 +4,9 @@
 in the same Spark jobs: points join the k centres of their own group (a
 fan-out of k per point), each point takes its nearest centre, and centres
 are re-averaged with a grouped aggregation.  No group is ever collected to
-the driver or handled by a Python loop, and the centres table, which is
-small, is checkpointed every iteration to keep plans short.
+the driver or handled by a Python loop.  The centres table, which is small,
+is checkpointed every iteration to keep plans short; assignments stay in
+memory and are recomputed from points and centres if a block is lost.
 
 Initial centres are up to k *distinct* points per group chosen by a seeded
 hash, so a group with fewer distinct points than k gets fewer clusters.  A
@@ -84,13 +85,16 @@ def kmeans(points: DataFrame, group_cols: Sequence[str], id_cols: Sequence[str],
     prev = None
     for _ in range(max_iter):
         j = pts.join(centres, on=g, how="inner").withColumn("_d", _sqdist(vec, "centre"))
+        # Assignments are only kept in memory: if a block is lost it is recomputed
+        # from the checkpointed points and centres, a two-table lineage.
         assign = j.groupBy(*g, *ids).agg(
             F.min(F.struct("_d", "cluster")).alias("_b")
-        ).select(*g, *ids, F.col("_b.cluster").alias("cluster")).checkpoint()
+        ).select(*g, *ids, F.col("_b.cluster").alias("cluster")).persist()
         if prev is not None:
             changed = assign.join(prev.withColumnRenamed("cluster", "_old"), on=[*g, *ids]).where(
                 F.col("cluster") != F.col("_old")
             ).limit(1).count()
+            prev.unpersist()
             if changed == 0:
                 break
         means = _mean_vectors(pts.join(assign, on=[*g, *ids]), [*g, "cluster"], vec)
