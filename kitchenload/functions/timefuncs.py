@@ -69,6 +69,15 @@ def truncate_to_minute(ts: str | Column) -> Column:
     return from_epoch_micros(us - F.pmod(us, F.lit(MICROS_PER_MINUTE)))
 
 
+def order_minute(ts: str | Column, mode: str = "round") -> Column:
+    """The minute an order is keyed by: nearest minute (ties to even) or truncated."""
+    if mode == "round":
+        return round_to_minute(ts)
+    if mode == "truncate":
+        return truncate_to_minute(ts)
+    raise ValueError(f"unknown minute mode {mode!r}")
+
+
 def floor_to_slot(ts: str | Column, minutes: int = SLOT_MINUTES) -> Column:
     """Start of the ``minutes``-wide slot holding ``ts``."""
     width = minutes * MICROS_PER_MINUTE

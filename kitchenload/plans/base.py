@@ -19,7 +19,7 @@ from kitchenload.functions.categories import service
 from kitchenload.functions.timefuncs import (
     add_micros,
     add_minutes,
-    round_to_minute,
+    order_minute,
     signed_seconds,
 )
 from kitchenload.operators.dedup import distinct_by, latest_version
@@ -47,7 +47,7 @@ def check_service(checks: DataFrame) -> DataFrame:
     return cur.select(*CHECK_KEY, service("channel_name").alias("service"))
 
 
-def bumped_lines(t: Tables) -> DataFrame:
+def bumped_lines(t: Tables, minute_mode: str = "round") -> DataFrame:
     """Distinct lines with a bump time, with station name and check service.
 
     Lines are hash-partitioned once by check (date_key, store, check).  The
@@ -66,7 +66,7 @@ def bumped_lines(t: Tables) -> DataFrame:
         lines.join(st, on="station_key", how="left")
         .join(svc, on=CHECK_KEY, how="left")
         .withColumn("service", F.coalesce(F.col("service"), F.lit("off")))
-        .withColumn("order_minute", round_to_minute("order_start_ts"))
+        .withColumn("order_minute", order_minute("order_start_ts", minute_mode))
     )
 
 

@@ -95,6 +95,11 @@ def with_context(df: DataFrame, t: Tables, with_class: bool = True, seed: int =
         classes, _ = cluster_slot_features(slot_features_frame(t), seed=seed)
         x = x.join(classes, on=["store_key", "weekday", "slot_time"], how="left")
         x = x.withColumn("class", F.coalesce(F.col("class"), F.lit(-1)))
+        # Holiday-shifted class: 0 on holidays, class + 1 otherwise (unclassed stays -1).
+        x = x.withColumn(
+            "holiday_class",
+            F.when(F.col("holiday") == 1, 0).when(F.col("class") >= 0, F.col("class") + 1).otherwise(-1),
+        )
     return x
 
 
@@ -408,7 +413,7 @@ def class_interaction_features(spark: SparkSession, data_dir: str, k: int = 6) -
             v = F.col(term).cast("double")
             cols.append((v * d).alias(f"{term}_c{c}"))
             cols.append((v * v * d).alias(f"{term}_sq_c{c}"))
-    return x.select(*ORDER_KEY, "class", "set", "order_seconds", *cols)
+    return x.select(*ORDER_KEY, "class", "holiday_class", "set", "order_seconds", *cols)
 
 
 def l1_feature_selection(spark: SparkSession, data_dir: str, reg: float = 0.01) -> DataFrame:
