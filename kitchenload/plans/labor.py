@@ -480,3 +480,17 @@ FROM ords o JOIN asg a
   ON a.store_key = o.store_key AND a.business_date = o.business_date
  AND a.actual_start <= o.order_start_ts AND a.actual_end > o.order_start_ts
 GROUP BY ALL"""
+
+DEMAND_VS_LABOR_SQL = ORDER_BASE_SQL + """,
+ch AS (""" + CATEGORY_HOURS_WIDE_SQL.replace("WITH ch AS (", "WITH ch0 AS (").replace("FROM ch WHERE", "FROM ch0 WHERE") + """),
+per AS (
+  SELECT o.store_key, o.business_date, hour(o.order_start_ts) AS hour, count(*) AS orders, sum(o.n_items) AS items,
+         avg(o.order_seconds / 60.0) AS minutes
+  FROM ords o WHERE hour(o.order_start_ts) >= 10 GROUP BY ALL
+)
+SELECT p.store_key, CAST(isodow(p.business_date) - 1 AS INTEGER) AS weekday, CAST(p.hour AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS n_days, avg(orders) AS mean_orders, avg(items) AS mean_items,
+       avg(minutes) AS mean_minutes, avg(coalesce(cook_hrs, 0)) AS mean_cook_hrs,
+       avg(coalesce(prep_hrs, 0)) AS mean_prep_hrs, avg(coalesce(server_hrs, 0)) AS mean_server_hrs
+FROM per p LEFT JOIN ch ON ch.store_key = p.store_key AND ch.business_date = p.business_date AND ch.hour = p.hour
+GROUP BY ALL"""

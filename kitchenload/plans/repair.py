@@ -478,3 +478,33 @@ FROM items"""
 FREQUENT_PRODUCTS_SQL = "WITH" + KITCHEN_ITEMS_SQL + """
 SELECT store_key, product_key, CAST(count(*) AS BIGINT) AS n_lines FROM items
 GROUP BY ALL HAVING count(*) >= 100"""
+
+ITEMS_PER_GUEST_FILTER_SQL = "WITH" + KITCHEN_ITEMS_SQL + """
+SELECT store_key, business_date, check_num, n / guest_count AS ratio
+FROM (SELECT store_key, business_date, check_num, count(*) AS n, any_value(guest_count) AS guest_count
+      FROM items GROUP BY ALL)
+WHERE guest_count > 0 AND n / guest_count BETWEEN 0.1 AND 10"""
+
+STORE_OPENING_HOURS_SQL = """
+SELECT store_key, day_name,
+       CAST(CASE WHEN list_position(['monday', 'tuesday', 'wednesday', 'thursday', 'friday', 'saturday', 'sunday'],
+                                    lower(trim(day_name))) > 0
+                 THEN list_position(['monday', 'tuesday', 'wednesday', 'thursday', 'friday', 'saturday', 'sunday'],
+                                    lower(trim(day_name))) - 1 END AS INTEGER) AS weekday,
+       "open", "close"
+FROM (SELECT store_key, h.day_name AS day_name, h.open AS "open", h.close AS "close", pos
+      FROM (SELECT store_key, unnest(opening_hours) AS h, generate_subscripts(opening_hours, 1) AS pos
+            FROM store_profiles))
+QUALIFY row_number() OVER (PARTITION BY store_key, day_name ORDER BY pos) = 1"""
+
+OPEN_HOURS_FILTER_SQL = "WITH" + KITCHEN_ITEMS_SQL + """,
+oh AS (""" + STORE_OPENING_HOURS_SQL + """),
+x AS (SELECT line_id, store_key, business_date,
+             floor((hour(order_start_ts) + minute(order_start_ts) / 60.0
+                    + CASE WHEN hour(order_start_ts) < 4 OR (hour(order_start_ts) = 4 AND minute(order_start_ts) = 0)
+                           THEN 24 ELSE 0 END) * 2) / 2 AS clock,
+             CAST(isodow(business_date) - 1 AS INTEGER) AS wd
+      FROM items)
+SELECT line_id, store_key, business_date, clock FROM x
+WHERE EXISTS (SELECT 1 FROM oh WHERE oh.store_key = x.store_key AND oh.weekday = x.wd
+                AND oh."open" <= x.clock AND x.clock < oh."close")"""

@@ -264,3 +264,29 @@ SELECT store_key, CAST(isodow(business_date) - 1 AS INTEGER) AS weekday,
                      THEN 24 ELSE 0 END) * 2) / 2 AS half,
        CAST(count(*) AS BIGINT) AS n_orders, avg(order_seconds / 60.0) AS mean_minutes
 FROM ords GROUP BY ALL"""
+
+SPINE_SQL = """,
+spine AS (
+  SELECT DISTINCT store_key, business_date,
+         make_timestamp((epoch_us(order_start_ts) // 900000000) * 900000000) AS slot_start
+  FROM blines
+)"""
+
+SLOT_BOTTLENECKS_SQL = VISIT_BASE_SQL + SPINE_SQL + """
+SELECT s.store_key, s.business_date, s.slot_start, o.station_name, CAST(count(*) AS BIGINT) AS orders,
+       count(*) / sum(count(*)) OVER (PARTITION BY s.store_key, s.business_date, s.slot_start) AS share
+FROM spine s JOIN ords o
+  ON o.store_key = s.store_key AND o.business_date = s.business_date
+ AND o.order_start_ts < s.slot_start + INTERVAL 15 MINUTE AND o.bumped_ts > s.slot_start
+GROUP BY s.store_key, s.business_date, s.slot_start, o.station_name"""
+
+PEAK_OFF_PREMISE_SLOTS_SQL = SLOT_BASE_SQL + """
+SELECT * FROM (
+  SELECT store_key, weekday, slot_time, mean_off_orders, mean_off_items,
+         CAST(row_number() OVER (PARTITION BY store_key ORDER BY mean_off_orders DESC, mean_off_items DESC,
+                                 weekday, slot_time) - 1 AS INTEGER) AS rank
+  FROM (SELECT store_key, CAST(isodow(business_date) - 1 AS INTEGER) AS weekday,
+               strftime(slot_start, '%H:%M') AS slot_time, avg(off_orders) AS mean_off_orders,
+               avg(off_items) AS mean_off_items
+        FROM slots GROUP BY ALL))
+WHERE rank <= 5"""

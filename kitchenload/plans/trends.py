@@ -170,3 +170,23 @@ SELECT store_key, off_o AS off_mean_orders, on_o AS on_mean_orders,
        CAST(dense_rank() OVER (ORDER BY CASE WHEN off_o + on_o = 0 THEN NULL ELSE off_o / (off_o + on_o) END
                                DESC NULLS LAST) AS INTEGER) AS rank
 FROM per"""
+
+CHANNEL_TREND_SQL = """
+WITH d AS (
+  SELECT store_key, business_date, area_name, strftime(business_date, '%Y-%m') AS month, channel,
+         sum(num_orders) AS o, sum(sales_amt) AS s
+  FROM (SELECT *, CASE WHEN channel_name IN ('Bar', 'Dining Room', 'Bar Dining', 'Patio') THEN 'On-Premise'
+                       WHEN channel_name IN ('Banquet', 'Café') THEN 'Banquet' ELSE channel_name END AS channel
+        FROM daily_sales)
+  WHERE channel <> 'Banquet' AND coalesce(dessert_only_checks, 0) = 0
+  GROUP BY ALL
+)
+SELECT 'chain' AS scope, CAST(NULL AS VARCHAR) AS key, month, channel, avg(o) AS mean_orders, avg(s) AS mean_sales
+FROM (SELECT business_date, month, channel, sum(o) AS o, sum(s) AS s FROM d GROUP BY ALL) GROUP BY ALL
+UNION ALL
+SELECT 'store', CAST(store_key AS VARCHAR), month, channel, avg(o), avg(s)
+FROM (SELECT store_key, business_date, month, channel, sum(o) AS o, sum(s) AS s FROM d GROUP BY ALL) GROUP BY ALL
+UNION ALL
+SELECT 'area', area_name, month, channel, avg(o), avg(s)
+FROM (SELECT area_name, business_date, month, channel, sum(o) AS o, sum(s) AS s FROM d
+      WHERE area_name IS NOT NULL GROUP BY ALL) GROUP BY ALL"""
