@@ -21,6 +21,7 @@ from kitchenload.operators.intervals import point_concurrency
 from kitchenload.plans.base import ORDER_BASE_SQL, ORDER_KEY, STORE_DAY, materialize, orders
 from kitchenload.session import new_run_dir
 from kitchenload.sources.extracts import (
+    KITCHEN_ITEMS_SQL,
     LABOR_CATEGORY_SQL,
     employee_minutes_frame,
     kitchen_items_frame,
@@ -494,3 +495,11 @@ SELECT p.store_key, CAST(isodow(p.business_date) - 1 AS INTEGER) AS weekday, CAS
        avg(coalesce(prep_hrs, 0)) AS mean_prep_hrs, avg(coalesce(server_hrs, 0)) AS mean_server_hrs
 FROM per p LEFT JOIN ch ON ch.store_key = p.store_key AND ch.business_date = p.business_date AND ch.hour = p.hour
 GROUP BY ALL"""
+
+STORE_LABOR_FEATURES_SQL = "WITH" + KITCHEN_ITEMS_SQL + """,
+ch AS (""" + CATEGORY_HOURS_WIDE_SQL.replace("WITH ch AS (", "WITH ch0 AS (").replace("FROM ch WHERE", "FROM ch0 WHERE") + """)
+SELECT i.store_key, quantile_cont(ch.cook_hrs, 0.9) AS p90_cook, quantile_cont(ch.prep_hrs, 0.9) AS p90_prep,
+       quantile_cont(ch.server_hrs, 0.9) AS p90_server
+FROM items i JOIN ch ON ch.store_key = i.store_key AND ch.business_date = i.business_date
+ AND ch.hour = hour(i.order_start_ts)
+GROUP BY i.store_key"""

@@ -276,3 +276,16 @@ def holiday_load_curve(spark: SparkSession, data_dir: str, min_count: int = 14)
     return load_curve(x, ["store_key", "holiday_group", "busy"], "total_orders", min_count).select(
         "store_key", "holiday_group", "busy", "total_orders", "n_orders", "mean_minutes", "median_minutes"
     )
+
+LOAD_CURVE_BY_CHANNEL_SQL = ORDER_POINT_LOAD_SQL + """,
+x AS (
+  SELECT pl.*, CASE WHEN c.nat_holiday_desc IS NULL THEN 0
+                    WHEN regexp_matches(c.nat_holiday_desc, '^[0-9]{2}/[0-9]{2}/[0-9]') THEN 0 ELSE 1 END AS holiday
+  FROM pl LEFT JOIN calendar_days c ON c.business_date = pl.business_date
+)
+SELECT store_key, service, holiday, measure, level, CAST(count(*) AS BIGINT) AS n_orders,
+       avg(order_seconds / 60.0) AS mean_minutes
+FROM (SELECT store_key, service, holiday, 'total_items' AS measure, total_items AS level, order_seconds FROM x
+      UNION ALL
+      SELECT store_key, service, holiday, 'seated_guests', seated_guests, order_seconds FROM x)
+GROUP BY ALL HAVING count(*) > 14"""

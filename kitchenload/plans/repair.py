@@ -508,3 +508,37 @@ x AS (SELECT line_id, store_key, business_date,
 SELECT line_id, store_key, business_date, clock FROM x
 WHERE EXISTS (SELECT 1 FROM oh WHERE oh.store_key = x.store_key AND oh.weekday = x.wd
                 AND oh."open" <= x.clock AND x.clock < oh."close")"""
+
+CLEAN_ORDER_TABLE_SQL = "WITH" + KITCHEN_ITEMS_SQL + """,
+b AS (SELECT * FROM items WHERE bumped_ts IS NOT NULL),
+f AS (SELECT store_key, product_key FROM b GROUP BY ALL HAVING count(*) >= 100),
+k AS (
+  SELECT b.*, CASE WHEN b.channel_name IN ('Dining Room', 'Bar', 'Bar Dining', 'Patio') THEN 'on' ELSE 'off' END
+           AS service,
+         make_timestamp(CAST(round_even(epoch_us(b.order_start_ts) / 60000000.0, 0) AS BIGINT) * 60000000)
+           AS om
+  FROM b JOIN f ON f.store_key = b.store_key AND f.product_key = b.product_key
+  LEFT JOIN products p ON p.product_key = b.product_key
+  WHERE coalesce(p.major_code_name NOT IN ('APPETIZERS', 'Appetizers'), TRUE)
+    AND coalesce(p.minor_code_name <> 'MODIFIERS', TRUE)
+),
+o AS (
+  SELECT store_key, business_date, check_num, om AS order_minute, order_start_ts, bumped_ts, station_name,
+         n_items, service,
+         CAST(trunc((epoch_us(bumped_ts) - epoch_us(order_start_ts)) / 1000000.0) AS BIGINT) AS order_seconds
+  FROM (SELECT *, count(*) OVER (PARTITION BY store_key, business_date, check_num, om) AS n_items,
+               row_number() OVER (PARTITION BY store_key, business_date, check_num, om
+                                  ORDER BY bumped_ts DESC, line_id) AS r FROM k)
+  WHERE r = 1
+),
+g AS (
+  SELECT store_key, business_date, check_num,
+         CASE WHEN any_value(channel_name) NOT IN ('Dining Room', 'Bar', 'Bar Dining', 'Patio')
+                OR any_value(guest_count) IS NULL OR any_value(guest_count) <= 0
+              THEN count(*) ELSE any_value(guest_count) END AS guests
+  FROM k GROUP BY ALL
+)
+SELECT o.store_key, o.business_date, o.check_num, o.order_minute, o.order_start_ts, o.bumped_ts, o.station_name,
+       CAST(o.n_items AS BIGINT) AS n_items, o.service, CAST(g.guests AS BIGINT) AS guests, o.order_seconds
+FROM o JOIN g ON g.store_key = o.store_key AND g.business_date = o.business_date AND g.check_num = o.check_num
+WHERE o.order_seconds / 60.0 <= 50 AND g.guests <= 25"""

@@ -290,3 +290,6 @@ SELECT * FROM (
                avg(off_items) AS mean_off_items
         FROM slots GROUP BY ALL))
 WHERE rank <= 5"""
+
+COMMON_PEAK_SLOTS_SQL = "SELECT weekday, slot_time, CAST(count(*) AS BIGINT) AS n_stores FROM (" + \
+    PEAK_OFF_PREMISE_SLOTS_SQL + ") GROUP BY weekday, slot_time ORDER BY n_stores DESC, weekday, slot_time LIMIT 8"

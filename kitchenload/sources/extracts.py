@@ -137,12 +137,7 @@ def employee_minutes_frame(
 
 
 # Reference SQL (DuckDB) for the staged item table, as plain joins and windows.
-KITCHEN_ITEMS_SQL = """
-cur_checks AS (
-  SELECT * FROM checks
-  QUALIFY row_number() OVER (PARTITION BY date_key, store_key, check_num
-                             ORDER BY modified_ts DESC, txn_id DESC) = 1
-),
+ITEM_CTES_SQL = """
 items0 AS (
   SELECT l.*, s.station_name, c.channel_name, c.guest_count, c.table_open_minutes,
          CAST((l.time_key - 1) // 4 AS INTEGER) AS full_hour,
@@ -175,6 +170,24 @@ items AS (
   FROM items0
 )"""
 
+KITCHEN_ITEMS_SQL = """
+cur_checks AS (
+  SELECT * FROM checks
+  QUALIFY row_number() OVER (PARTITION BY date_key, store_key, check_num
+                             ORDER BY modified_ts DESC, txn_id DESC) = 1
+),""" + ITEM_CTES_SQL
+
+# Party size per check of the item table, for composing with the order CTEs.
+GUESTS_CTE_SQL = """
+g AS (
+  SELECT store_key, business_date, check_num,
+         CAST(CASE WHEN any_value(channel_name) NOT IN ('Dining Room', 'Bar', 'Bar Dining', 'Patio')
+                     OR any_value(channel_name) IS NULL OR any_value(guest_count) IS NULL
+                     OR any_value(guest_count) <= 0
+                   THEN count(*) ELSE any_value(guest_count) END AS BIGINT) AS guests
+  FROM items GROUP BY store_key, business_date, check_num
+)"""
+
 LABOR_CATEGORY_SQL = """
 SELECT store_key, business_date, labor_category, hour_description,
        CAST(CASE WHEN regexp_matches(trim(hour_description), '^[0-9]{1,2} (AM|PM)$')
