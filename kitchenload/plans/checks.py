@@ -74,3 +74,12 @@ def checks_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = No
     ``table_dir`` (a new table when not given)."""
     table_dir = table_dir or new_run_dir(spark, "checks_current")
     return merge_checks(spark, Tables(spark, data_dir).checks, table_dir)
+
+
+# Reference SQL (DuckDB): one merge of all versions.
+CHECKS_UPSERT_SQL = """
+SELECT date_key, store_key, check_num, txn_id, channel_name, guest_count, table_open_minutes, open_hour,
+       open_minute, close_hour, close_minute, modified_ts,
+       CAST(count(*) OVER (PARTITION BY date_key, store_key, check_num) AS BIGINT) AS versions
+FROM checks
+QUALIFY row_number() OVER (PARTITION BY date_key, store_key, check_num ORDER BY modified_ts DESC, txn_id DESC) = 1"""

@@ -461,16 +461,29 @@ asg AS (
   ) h ON h.punch_id = p.punch_id
 )"""
 
-SHIFT_STATION_MATCH_SQL = "WITH" + STATION_KEYWORDS_SQL + """,
+SHIFT_MATCH_CTES_SQL = """,
 sh AS (SELECT * FROM shifts QUALIFY row_number() OVER (PARTITION BY shift_id ORDER BY shift_id) = 1),
 hits AS (
-  SELECT DISTINCT sh.shift_id, sh.store_key, sh.business_date, sh.employee_key, k.station_name, k.combo
+  SELECT DISTINCT sh.shift_id, sh.store_key, sh.business_date, sh.employee_key, k.station_name, k.combo,
+         k.station_key
   FROM sh JOIN kw k ON contains(lower(sh.location_name), k.keyword)
-)
-SELECT shift_id, store_key, business_date, employee_key, station_name FROM hits WHERE NOT combo
-UNION ALL
-SELECT shift_id, store_key, business_date, employee_key, station_name FROM hits h
-WHERE combo AND NOT EXISTS (SELECT 1 FROM hits s WHERE s.shift_id = h.shift_id AND NOT s.combo)"""
+),
+m AS (
+  SELECT shift_id, store_key, business_date, employee_key, station_name FROM hits WHERE NOT combo
+  UNION ALL
+  SELECT shift_id, store_key, business_date, employee_key, station_name FROM hits h
+  WHERE combo AND NOT EXISTS (SELECT 1 FROM hits s WHERE s.shift_id = h.shift_id AND NOT s.combo)
+),
+sa AS (
+  SELECT DISTINCT store_key, business_date, employee_key, station_name FROM (
+    SELECT * FROM hits
+    QUALIFY row_number() OVER (PARTITION BY shift_id
+                               ORDER BY combo, CASE WHEN combo THEN station_key ELSE -station_key END) = 1)
+),
+lm AS (SELECT DISTINCT * FROM labor_minutes)"""
+
+SHIFT_STATION_MATCH_SQL = "WITH" + STATION_KEYWORDS_SQL + SHIFT_MATCH_CTES_SQL + """
+SELECT * FROM m"""
 
 SHIFT_STATION_ASSIGN_SQL = "WITH" + STATION_KEYWORDS_SQL + "\nSELECT * FROM asg"
 
@@ -503,3 +516,33 @@ SELECT i.store_key, quantile_cont(ch.cook_hrs, 0.9) AS p90_cook, quantile_cont(c
 FROM items i JOIN ch ON ch.store_key = i.store_key AND ch.business_date = i.business_date
  AND ch.hour = hour(i.order_start_ts)
 GROUP BY i.store_key"""
+
+ORDER_STATION_HOURS_SQL = "WITH" + STATION_KEYWORDS_SQL + SHIFT_MATCH_CTES_SQL + """
+SELECT lm.store_key, lm.business_date, lm.hour, e.station_name, sum(lm.actual_labor_minutes) / 60.0 AS station_hours
+FROM lm JOIN (SELECT DISTINCT store_key, business_date, employee_key, station_name FROM m) e
+  ON e.store_key = lm.store_key AND e.business_date = lm.business_date AND e.employee_key = lm.employee_key
+GROUP BY ALL"""
+
+ITEM_STATION_MINUTES_SQL = "WITH" + KITCHEN_ITEMS_SQL + "," + STATION_KEYWORDS_SQL + SHIFT_MATCH_CTES_SQL + """,
+sm AS (
+  SELECT lm.store_key, lm.business_date, lm.hour, sa.station_name, sum(lm.actual_labor_minutes) AS minutes
+  FROM lm JOIN sa ON sa.store_key = lm.store_key AND sa.business_date = lm.business_date
+   AND sa.employee_key = lm.employee_key
+  GROUP BY ALL
+)
+SELECT i.line_id, i.station_name, CAST(hour(i.order_start_ts) AS INTEGER) AS hour,
+       coalesce(sm.minutes, 0.0) AS station_minutes
+FROM items i LEFT JOIN sm ON sm.store_key = i.store_key AND sm.business_date = i.business_date
+ AND sm.hour = hour(i.order_start_ts) AND sm.station_name = i.station_name"""
+
+STAFFING_MIXES_SQL = ORDER_BASE_SQL + """,
+ch AS (""" + CATEGORY_HOURS_WIDE_SQL.replace("WITH ch AS (", "WITH ch0 AS (").replace("FROM ch WHERE", "FROM ch0 WHERE") + """),
+x AS (
+  SELECT o.store_key, round_even(coalesce(ch.cook_hrs, 0), 0) AS cook, round_even(coalesce(ch.prep_hrs, 0), 0) AS prep,
+         round_even(coalesce(ch.server_hrs, 0), 0) AS server
+  FROM ords o LEFT JOIN ch ON ch.store_key = o.store_key AND ch.business_date = o.business_date
+   AND ch.hour = hour(o.order_start_ts)
+)
+SELECT store_key, cook, prep, server, CAST(count(*) AS BIGINT) AS n_orders,
+       count(*) / sum(count(*)) OVER (PARTITION BY store_key) AS share
+FROM x GROUP BY store_key, cook, prep, server"""

@@ -542,3 +542,19 @@ SELECT o.store_key, o.business_date, o.check_num, o.order_minute, o.order_start_
        CAST(o.n_items AS BIGINT) AS n_items, o.service, CAST(g.guests AS BIGINT) AS guests, o.order_seconds
 FROM o JOIN g ON g.store_key = o.store_key AND g.business_date = o.business_date AND g.check_num = o.check_num
 WHERE o.order_seconds / 60.0 <= 50 AND g.guests <= 25"""
+
+KITCHEN_LINES_VALIDATE_SQL = """
+SELECT line_id, store_key, business_date, reason IS NULL AS valid, reason
+FROM (
+  SELECT l.line_id, l.store_key, l.business_date,
+         CASE WHEN l.bumped_ts IS NULL THEN 'no_bump'
+              WHEN l.bumped_ts < l.normal_ts OR l.bumped_ts < l.cooking_ts THEN 'bump_before_start'
+              WHEN l.cooking_ts < l.normal_ts THEN 'cook_before_normal'
+              WHEN l.order_start_ts > l.normal_ts THEN 'order_after_normal'
+              WHEN s.station_key IS NULL THEN 'unknown_station'
+              WHEN p.product_key IS NULL THEN 'unknown_product'
+              WHEN epoch_us(l.bumped_ts) - epoch_us(l.normal_ts) > 4 * 3600000000 THEN 'long_ticket'
+         END AS reason
+  FROM (SELECT * FROM kitchen_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_ts) = 1) l
+  LEFT JOIN stations s ON s.station_key = l.station_key
+  LEFT JOIN products p ON p.product_key = l.product_key)"""

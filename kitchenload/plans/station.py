@@ -119,7 +119,7 @@ FROM items"""
 STATION_LOAD_BASE_SQL = "WITH" + KITCHEN_ITEMS_SQL + """,
 sl AS (
   SELECT i.line_id, i.store_key, i.business_date, i.full_hour, i.holiday, i.station_name, i.ticket_time,
-         i.cook_time, i.order_time, CAST(count(*) AS BIGINT) AS item_at_station
+         i.cook_time, i.order_time, i.sent_time, CAST(count(*) AS BIGINT) AS item_at_station
   FROM items i JOIN items j
     ON j.store_key = i.store_key AND j.business_date = i.business_date AND j.station_name = i.station_name
    AND j.cooking_ts < i.cooking_ts AND j.bumped_ts > i.cooking_ts
@@ -127,7 +127,17 @@ sl AS (
   GROUP BY ALL
 )"""
 
-STATION_LOAD_SQL = STATION_LOAD_BASE_SQL + "\nSELECT * FROM sl"
+STATION_LOAD_SQL = STATION_LOAD_BASE_SQL + """
+SELECT line_id, store_key, business_date, full_hour, holiday, station_name, ticket_time, cook_time, order_time,
+       item_at_station
+FROM sl"""
+
+STATION_EFFICIENCY_REPORT_SQL = STATION_LOAD_BASE_SQL + """
+SELECT store_key, station_name, holiday, item_at_station, CAST(count(*) AS BIGINT) AS n,
+       quantile_cont(ticket_time, 0.5) AS median_ticket, quantile_cont(cook_time, 0.5) AS median_cook,
+       quantile_cont(order_time, 0.5) AS median_order,
+       quantile_cont(100.0 * ticket_time / sent_time, 0.5) FILTER (WHERE sent_time > 0) AS pct_standard
+FROM sl GROUP BY ALL HAVING count(*) > 30"""
 
 STATION_LOAD_AVERAGES_SQL = STATION_LOAD_BASE_SQL + """
 SELECT scope, station_name, item_at_station, avg(ticket_time) AS avg_ticket, avg(cook_time) AS avg_cook,
