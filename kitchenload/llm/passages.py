@@ -37,7 +37,7 @@ WINDOW = 50
 PHRASE = 8
 #: Characters of phrases in one automaton; about 60 bytes of memory each.
 AUTOMATON_CHARS = 1_000_000
-RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, text string"
+RESULT = ("doc_id", "text", "n_words", "n_removed", "kept_sha256")
 
 
 def sliding(reduce: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -196,10 +196,11 @@ def _cut(window: int):
         return pa.table(
             {
                 "doc_id": docs.column("doc_id"),
+                "others": docs.column("others"),
+                "text": pa.array(left, pa.binary()).cast(pa.string()),
                 "n_words": words.counts(),
                 "n_removed": removed[words.first[1:]] - removed[words.first[:-1]],
                 "kept_sha256": pa.array(digests, pa.string()),
-                "text": pa.array(left, pa.binary()).cast(pa.string()),
             }
         )
 
@@ -209,20 +210,23 @@ def _cut(window: int):
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
     """Cut passages of ``window`` words that also start in a document with a smaller id.
 
-    ``docs`` has doc_id and text; other columns are ignored.  Returns doc_id,
-    n_words, n_removed, kept_sha256 (of the kept words joined by blanks) and
-    text: the whole text if nothing was removed, otherwise the kept runs of
-    words, each on its own line.  Null texts count as empty.  Rows that share an
-    id do not cut each other, and rows without an id are neither cut nor
-    compared.
+    Returns the columns of ``docs`` (doc_id, text, any others) with the text cut,
+    and n_words, n_removed and kept_sha256 (of the kept words joined by blanks),
+    which replace columns of these names.  A text that loses words consists of
+    the kept runs of words, each on its own line; others stay as they are.  Null
+    texts count as empty.  Rows that share an id do not cut each other, and rows
+    without an id are cut, but cut nothing.
     """
+    none = (1 << 63) - 1
     buckets = 4 * shuffle_partitions(docs.sparkSession)
+    others = [c for c in docs.columns if c not in RESULT]
     dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).cast("int").alias("bucket"),
-        F.coalesce("doc_id", F.lit((1 << 63) - 1)).cast("long").alias("doc_id"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).cast("int").alias("bucket"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(none)).alias("doc_id"),
         "text",
+        F.struct(F.lit(0).alias("_"), *(F.col(c) for c in others)).alias("others"),
     )
-    by_key = Window.partitionBy("key")
+    by_key = Window.partitionBy("key")  # one row a bucket at most
     phrases = (
         dealt.mapInArrow(_sampled_phrases(window, phrase), "key long, bucket int, doc_id long")
         .groupBy("key", "bucket")
@@ -241,10 +245,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, phrase: int
         .where("first < hi")
         .select("bucket", "key", "first")
     )
-    cut = dealt.groupBy("bucket").cogroup(firsts.groupBy("bucket")).applyInArrow(_cut(window), RESULT)
-    return cut.withColumn("doc_id", F.nullif("doc_id", F.lit((1 << 63) - 1)))
+    schema = dealt.select("doc_id", "others", "text").schema
+    for name, kind in (("n_words", "long"), ("n_removed", "long"), ("kept_sha256", "string")):
+        schema = schema.add(name, kind)
+    cut = dealt.groupBy("bucket").cogroup(firsts.groupBy("bucket")).applyInArrow(_cut(window), schema)
+    kept = [F.nullif("doc_id", F.lit(none)).alias("doc_id"), "text", *(F.col("others").getField(c).alias(c) for c in others)]
+    return cut.select(*kept, "n_words", "n_removed", "kept_sha256")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of what is left."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
