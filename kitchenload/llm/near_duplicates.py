@@ -4,12 +4,13 @@ Two sets that are similar enough share a shingle among the first few of each in
 any common order, and share ``m`` of them if the prefixes are ``m - 1`` longer.
 The join uses this in three steps:
 
-1. *Short prefixes.*  Shingles in the short prefixes of two different sets make
-   candidates.  A set without any has no partner and is done.
-2. *Longer prefixes where candidates are many.*  The number of candidates is
-   each set's estimated cost.  Costly sets get a longer prefix and must share
-   correspondingly more of it, so their most frequent shingles need no look-up:
-   passages that thousands of documents share no longer make candidates.
+1. *Estimate.*  The sets are dealt into buckets.  Every bucket reports the distinct
+   shingles of its prefixes once and learns how many sets have each.  A set whose
+   short prefix is all its own has no candidates and is done.
+2. *Longer prefixes where there are candidates.*  The other sets are judged by a
+   prefix twice as long, of which they must share correspondingly more.  So their
+   most frequent shingles need no look-up: common phrases, and passages that
+   thousands of documents share, make no candidates.
 3. *Verification.*  Candidates that hang together are compared exactly, within
    tasks, by products of set-membership matrices.  Large groups are dealt into
    blocks by set size and compared block by block; a task returns links that
@@ -24,15 +25,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenload.llm.components import connected_components
-from kitchenload.llm.storage import read_table, stage
+from kitchenload.llm.storage import read_table, shuffle_partitions, stage
 from kitchenload.llm.words import Texts, as_texts, blocks, list_column, mix64, sequence_hashes, whole_hashes
 
-#: Candidates beyond which a set's prefix is lengthened.
-CHEAP = 64
 #: Documents of one comparison block.
 BLOCK_DOCS = 500
 #: Shingles of one matrix product.
@@ -95,29 +95,54 @@ def _sets(size: int, percent: int):
     return run
 
 
-def _light_edges(hits: DataFrame, costs: DataFrame) -> DataFrame:
-    """Candidates of the sets whose short prefixes are cheap enough."""
-    light = hits.join(costs.where(F.col("cost") <= CHEAP), "node").select("token").distinct()
-    return hits.join(light, "token", "left_semi").select(F.col("node").alias("a"), F.col("least").alias("b"))
-
-
-def _heavy_edges(sets: DataFrame, costs: DataFrame) -> DataFrame:
-    """Candidates among costly sets, which must share ``need`` shingles of their long prefixes."""
-    heavy = sets.join(costs.where(F.col("cost") > CHEAP).select("node", "rep"), "node").where("doc_id = rep")
-    tokens = heavy.dropDuplicates(["node"]).select("node", "need", F.explode("prefix").alias("token"))
-    counts = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
-    ranked = (
-        tokens.join(counts, "token", "left")
-        .groupBy("node", "need")
-        .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "token"))).alias("t"))
-        .where(F.size(F.filter("t", lambda x: x.sets > 1)) >= F.col("need"))
-        .select("node", F.explode(F.expr("slice(t, 1, size(t) - need + 1)")).alias("t"))
-        .where("t.sets > 1")
-        .select("node", "t.token")
+def _distinct_sets(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """One row for each set of a bucket, with all prefixes and the offsets between them."""
+    _, first = np.unique(rows.column("node").to_numpy(), return_index=True)
+    rows = rows.take(first).combine_chunks()
+    sizes = pc.list_value_length(rows.column("prefix")).to_numpy()
+    return rows, pc.list_flatten(rows.column("prefix")).to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _bucket_shingles(key: tuple, rows: pa.Table) -> pa.Table:
+    _, shingles, _ = _distinct_sets(rows)
+    shingles, sets = np.unique(shingles, return_counts=True)
+    return pa.table({"bucket": np.full(len(sets), key[0].as_py(), np.int32), "shingle": shingles, "sets": sets.astype(np.int64)})
+
+
+def _candidates(rows: pa.Table, shared: pa.Table) -> pa.Table:
+    """The sets of a bucket that can have partners, with the shingles that any partner shares one of."""
+    nodes, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    if rows.num_rows and shared.num_rows:
+        shared = shared.sort_by("shingle")
+        known, sets = shared.column("shingle").to_numpy(), shared.column("sets").to_numpy()
+        rows, shingles, offsets = _distinct_sets(rows)
+        place = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        times = np.where(known[place] == shingles, sets[place], 1)
+        own = (rows.column(c).to_pylist() for c in ("node", "short", "need"))
+        for node, short, need, a, b in zip(*own, offsets[:-1].tolist(), offsets[1:].tolist()):
+            often = times[a:b]
+            if (often[:short] > 1).any() and (often > 1).sum() >= need:
+                rare = np.lexsort((shingles[a:b], often))[: b - a - need + 1]
+                rare = rare[often[rare] > 1]
+                found.append(shingles[a:b][rare])
+                nodes.append(np.full(len(rare), node))
+    return pa.table({"node": np.concatenate(nodes), "shingle": np.concatenate(found)})
+
+
+def _candidate_edges(sets: DataFrame) -> DataFrame:
+    """Edges that connect all sets which share a shingle that counts."""
+    buckets = shuffle_partitions(sets.sparkSession) * 2
+    dealt = sets.select(F.pmod(F.xxhash64("node"), F.lit(buckets)).cast("int").alias("bucket"), "node", "short", "need", "prefix")
+    shared = (
+        dealt.groupBy("bucket")
+        .applyInArrow(_bucket_shingles, "bucket int, shingle long, sets long")
+        .select("bucket", "shingle", F.sum("sets").over(Window.partitionBy("shingle")).alias("sets"))  # a row a bucket at most
+        .where("sets > 1")
     )
-    ranked = stage(ranked, "prefixes")
-    least = ranked.groupBy("token").agg(F.min("node").alias("b"))
-    return ranked.join(least, "token").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+    kept = dealt.groupBy("bucket").cogroup(shared.groupBy("bucket")).applyInArrow(_candidates, "node long, shingle long")
+    kept = stage(kept, "candidates")
+    least = kept.groupBy("shingle").agg(F.min("node").alias("b"))
+    return kept.join(least, "shingle").where("node != b").select(F.col("node").alias("a"), "b")
 
 
 def _cells(groups: DataFrame, percent: int) -> DataFrame:
@@ -222,19 +247,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     """
     sets = stage(docs.select("doc_id", "text").mapInArrow(_sets(size, percent), SETS), "sets")
     named = sets.where("node is not null")
-    short = named.select("doc_id", "node", F.explode(F.expr("slice(prefix, 1, short)")).alias("token"))
-    shared = (
-        short.groupBy("token")
-        .agg(F.count("*").alias("rows"), F.min("node").alias("least"), F.max("node").alias("most"))
-        .where("least != most")
-        .select("token", "rows", "least")
-    )
-    hits = stage(
-        short.join(shared, "token").groupBy("node", "token", "rows", "least").agg(F.min("doc_id").alias("rep")), "hits"
-    )
-    costs = stage(hits.groupBy("node").agg(F.sum("rows").alias("cost"), F.min("rep").alias("rep")), "costs")
-    edges = _light_edges(hits, costs).union(_heavy_edges(named, costs))
-    groups = connected_components(edges)
+    groups = connected_components(_candidate_edges(named))
     groups = groups.union(groups.select("component", "component").distinct()).toDF("node", "group")
     sizes = named.groupBy("node").agg(F.min("n_shingles").alias("n_shingles"), F.min("doc_id").alias("doc_id"))
     cells = _cells(groups.join(sizes, "node"), percent)
