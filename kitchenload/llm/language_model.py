@@ -25,7 +25,7 @@ from kitchenload.llm.attention import END, WORD_IDS, Trainer, Weights, flatten,
 from kitchenload.llm.storage import read_table, shuffle_partitions, stage
 from kitchenload.llm.words import Texts, Words, as_texts, blocks
 
-#: Texts of the first fit, passes over them, and the share of windows that tasks train on.
+#: Texts of the first fit (about), passes over them, and the share of windows that tasks train on.
 FIRST_TEXTS, FIRST_PASSES, ONE_IN = 300, 6, 8
 #: The key that counts the ends of texts among the words.
 END_KEY = -1
@@ -51,8 +51,8 @@ def _lower_words(column: pa.Array) -> Words:
 
 def fit_network(docs: DataFrame) -> Weights:
     """Train the attention model on the texts of ``docs``, all tasks side by side."""
-    order = F.xxhash64("text")
-    few = [r["text"] or "" for r in docs.select("text").orderBy(order).limit(FIRST_TEXTS).collect()]
+    share = min(1.0, FIRST_TEXTS / max(1, docs.count()))
+    few = [r["text"] or "" for r in docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select("text").collect()]
     trainer = Trainer(new_weights())
     sample = subword_ids(_lower_words(pa.array(few, pa.string())))
     for _ in range(FIRST_PASSES if few else 0):
