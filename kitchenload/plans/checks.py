@@ -5,8 +5,10 @@ Layout below ``table_dir``:
 history/merge=<n>/   every check version seen, each txn_id once (append-only)
 current/v=<n>/       snapshot n of the current table: one row per check with its
                      latest version and the number of versions seen
+complete/v=<n>/      written last: merge n is finished
 
-A merge keeps only versions whose txn_id is not yet in the history, adds
+Only finished merges count.  What a stopped merge left is written again by the
+next one.  A merge keeps only versions whose txn_id is not yet in the history, adds
 them to the history and writes the next snapshot from the previous snapshot
 and the new versions.  Versions may arrive in any order and in any number of
 merges; rerunning a merge finds nothing new and writes nothing.
@@ -38,23 +40,25 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def current_snapshot(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int]:
-    cur = _read(spark, f"{table_dir}/current")
-    if cur is None:
+    """The table after the last finished merge, and that merge's number."""
+    done = _read(spark, f"{table_dir}/complete")
+    if done is None:
         return None, 0
-    latest = cur.agg(F.max("v")).first()[0]
-    return cur.where(F.col("v") == latest).drop("v"), int(latest)
+    latest = int(done.agg(F.max("v")).first()[0])
+    return spark.read.parquet(f"{table_dir}/current/v={latest}"), latest
 
 
 def merge_checks(spark: SparkSession, versions: DataFrame, table_dir: str) -> DataFrame:
     """Merge check versions into the current table and return the current snapshot."""
-    hist = _read(spark, f"{table_dir}/history")
     cur, n = current_snapshot(spark, table_dir)
-    incoming = versions.dropDuplicates(["txn_id"])
-    new = incoming if hist is None else incoming.join(hist.select("txn_id"), on="txn_id", how="left_anti")
-    if new.limit(1).count() == 0 and cur is not None:
-        return cur.select(*CHECK_COLUMNS)
+    new = versions.dropDuplicates(["txn_id"])
+    if cur is not None:
+        hist = spark.read.parquet(f"{table_dir}/history").where(F.col("merge") <= n)
+        new = new.join(hist.select("txn_id"), on="txn_id", how="left_anti")
+        if new.isEmpty():
+            return cur.select(*CHECK_COLUMNS)
     new_path = f"{table_dir}/history/merge={n + 1}"
-    new.write.mode("errorifexists").parquet(new_path)
+    new.write.mode("overwrite").parquet(new_path)
     new = spark.read.parquet(new_path)
     fresh = current_checks(new, count_as="versions")
     if cur is None:
@@ -65,7 +69,8 @@ def merge_checks(spark: SparkSession, versions: DataFrame, table_dir: str) -> Da
         merged = current_checks(both.drop("versions")).join(tot, on=CHECK_KEY).withColumnRenamed(
             "_total", "versions"
         )
-    merged.select(*CHECK_COLUMNS).write.mode("errorifexists").parquet(f"{table_dir}/current/v={n + 1}")
+    merged.select(*CHECK_COLUMNS).write.mode("overwrite").parquet(f"{table_dir}/current/v={n + 1}")
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/complete/v={n + 1}")
     return current_snapshot(spark, table_dir)[0].select(*CHECK_COLUMNS)
 
 

@@ -40,8 +40,7 @@ def labor_schedule_extract(spark: SparkSession, data_dir: str, first: str | None
                            last: str | None = None) -> DataFrame:
     """Distinct scheduled shifts in a date range, sorted by date and employee; written."""
     df = labor_schedule_frame(Tables(spark, data_dir), (first, last))
-    df = df.sortWithinPartitions("business_date", "employee_key")
-    return write_table(df, new_run_dir(spark, "labor_schedule"))
+    return write_table(df, new_run_dir(spark, "labor_schedule")).orderBy("business_date", "employee_key")
 
 
 def labor_category_extract(spark: SparkSession, data_dir: str, first: str | None = None,

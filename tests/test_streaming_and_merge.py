@@ -8,8 +8,16 @@ import tempfile
 
 
 from kitchenload.plans.checks import merge_checks
-from kitchenload.sources.tables import SCHEMAS
-from kitchenload.streaming.kitchen_stream import ingest_lines, live_slot_counts, long_order_alerts
+from kitchenload.plans.base import orders
+from kitchenload.plans.reports import (
+    load_curve_by_party_size,
+    orders_with_guests,
+    party_size_shares,
+    slowest_station_per_product,
+)
+from kitchenload.sources.extracts import kitchen_items_frame
+from kitchenload.sources.tables import SCHEMAS, Tables
+from kitchenload.streaming.kitchen_stream import ingest_lines, live_slot_counts, long_order_alerts, store_lines
 
 T0 = dt.datetime(2019, 6, 1, 12, 0)
 
@@ -70,3 +78,74 @@ def test_check_merge_is_repeatable_and_order_free(spark):
     a = sorted((r.check_num, r.txn_id, r.channel_name, r.versions) for r in again.collect())
     b = sorted((r.check_num, r.txn_id, r.channel_name, r.versions) for r in once.collect())
     assert a == b == [(10, 4, "Dining Room", 3), (11, 3, "Delivery", 1)]
+
+
+def test_folder_of_part_files_gives_the_rows_of_a_single_file(spark):
+    one, many, out = (tempfile.mkdtemp(prefix="land-") for _ in range(3))
+    stations = spark.createDataFrame([(1, "GRILL")], "station_key long, station_name string")
+    rows = [_line(i, 10 + i, 30 + 5 * i, loaded_days=i) for i in range(6)]
+    _drop_file(spark, one, "a", rows)
+    spark.createDataFrame(rows, SCHEMAS["kitchen_lines"]).repartition(3).write.parquet(f"{many}/kitchen_lines.parquet")
+    for job in (ingest_lines, live_slot_counts):
+        got = [sorted(job(spark, d, f"{out}/{job.__name__}{k}/t", f"{out}/{job.__name__}{k}/c").collect()) for k, d in enumerate((one, many))]
+        assert got[0] == got[1] and got[0]
+    got = [sorted(long_order_alerts(spark, d, stations, f"{out}/a{k}/t", f"{out}/a{k}/c").collect()) for k, d in enumerate((one, many))]
+    assert got[0] == got[1] and len(got[0]) == 3
+
+
+def test_lines_that_arrive_long_after_newer_ones_are_kept(spark):
+    land, out = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="out-")
+    _drop_file(spark, land, "a", [_line(1, 10, 5, loaded_days=40)])
+    ingest_lines(spark, land, f"{out}/t", f"{out}/c")
+    _drop_file(spark, land, "b", [_line(2, 10, 5)])
+    assert sorted(r.line_id for r in ingest_lines(spark, land, f"{out}/t", f"{out}/c").collect()) == [1, 2]
+
+
+def test_replayed_batch_adds_nothing(spark):
+    out = tempfile.mkdtemp(prefix="out-")
+    batch = spark.createDataFrame([_line(1, 10, 5), _line(2, 10, 5)], SCHEMAS["kitchen_lines"])
+    store_lines(batch, 0, out)
+    store_lines(batch, 1, out)
+    store_lines(batch, 0, out)
+    assert sorted(r.line_id for r in spark.read.parquet(out).collect()) == [1, 2]
+
+
+def test_merge_after_a_stop_equals_one_merge(spark):
+    def chk(txn, check, minute):
+        return (txn, 20190601, 1, check, "Bar", 2, 45.0, 12, 0, 13, 0, T0 + dt.timedelta(minutes=minute))
+
+    rows = [chk(1, 10, 0), chk(2, 10, 5), chk(3, 11, 1), chk(4, 12, 2)]
+    frame = lambda r: spark.createDataFrame(r, SCHEMAS["checks"])
+    want = sorted((r.check_num, r.txn_id, r.versions) for r in merge_checks(spark, frame(rows), tempfile.mkdtemp()).collect())
+    for written in (["history/merge=2"], ["history/merge=2", "current/v=2"]):
+        table = tempfile.mkdtemp(prefix="chk-")
+        merge_checks(spark, frame(rows[:1]), table)
+        for part in written:  # what a merge that stopped here leaves
+            frame(rows[1:2]).write.parquet(f"{table}/{part}")
+        got = merge_checks(spark, frame(rows), table)
+        assert sorted((r.check_num, r.txn_id, r.versions) for r in got.collect()) == want
+
+
+def test_party_sizes_cover_all_orders(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    base = orders(Tables(spark, data))
+    assert orders_with_guests(Tables(spark, data)).count() == base.count()
+    shares = party_size_shares(spark, data)
+    assert shares.agg({"n_orders": "sum"}).first()[0] == base.where("service = 'on'").count()
+
+
+def test_party_size_curve_and_slowest_stations_count_everything(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    t = Tables(spark, data)
+    curve = load_curve_by_party_size(spark, data)
+    assert curve.agg({"n_orders": "sum"}).first()[0] == orders(t).count()
+    slowest = slowest_station_per_product(spark, data).collect()
+    lines = {}
+    for r in kitchen_items_frame(t).collect():
+        lines.setdefault((r.store_key, r.business_date, r.check_num, r.product_key, r.order_minute), []).append(r)
+    assert len(slowest) == len(lines)
+    for s in slowest:
+        own = lines[(s.store_key, s.business_date, s.check_num, s.product_key, s.order_minute)]
+        last = min(own, key=lambda r: (r.ticket_time is None, -(r.ticket_time or 0), r.line_id))
+        assert (s.line_id, s.station_name, s.ticket_time) == (last.line_id, last.station_name, last.ticket_time)
+        assert (s.n_lines, s.n_stations) == (len(own), len({r.station_name for r in own}))
