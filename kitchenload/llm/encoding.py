@@ -31,7 +31,9 @@ SCHEMA = "doc_id long, n_tokens long, ids array<int>, round_trip boolean"
 #: What unigram models subtract from the lowest score for a character that is no piece.
 UNKNOWN_PENALTY = 10.0
 #: Larger blocks repeat more words, smaller ones need less memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+#: Borders between pieces that a worker remembers before it starts afresh.
+MAX_BORDERS = 500_000
 _SPACE = ord(SPACE)
 _powers = _Powers(0x369DEA0F31A53F85)
 
@@ -59,13 +61,17 @@ class Segmenter:
         self.sorted = hashes[self.order]
         self.likely = np.zeros(1 << 20, bool)  # by the highest bits of a hash, to spare most searches that find nothing
         self.likely[hashes >> np.uint64(44)] = True
-        self.kept = LazyTable(lambda k: self.pieces.keeps(self.names[k >> 32], self.names[k & 0xFFFFFFFF]))
+        self.kept = self._borders()
         texts = {**{i: n.replace(SPACE, " ").encode() for n, i in pieces.ids.items()}, **{i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}}
         texts.setdefault(pieces.unknown_id, " ⁇ ".encode())
         table = [texts.get(i, b"") for i in range(max(texts) + 1)]
         self.text_bytes = np.frombuffer(b"".join(table), np.uint8)
         self.text_offsets = np.concatenate([[0], np.cumsum([len(t) for t in table])])
 
+    def _borders(self) -> LazyTable:
+        """Whether merging keeps the border between two pieces."""
+        return LazyTable(lambda k: self.pieces.keeps(self.names[k >> 32], self.names[k & 0xFFFFFFFF]))
+
     def _advance(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Backpointers for words of one length: the last piece at each end, and where it starts; -1 is no piece."""
         count, length = words.shape
@@ -136,6 +142,8 @@ class Segmenter:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the offsets between texts."""
+        if self.kept.size > MAX_BORDERS:
+            self.kept = self._borders()
         marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
         sizes = np.array([len(t) for t in marked], np.int64)
         if not sizes.sum():

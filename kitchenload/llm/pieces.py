@@ -66,7 +66,7 @@ class Pieces:
         """
         pair = (left, right)
         if pair not in self._kept:
-            if len(self._kept) > 1_000_000:
+            if len(self._kept) > 200_000:
                 self._kept.clear()
             self._kept[pair] = self.merged(left + right) == [left, right]
         return self._kept[pair]
