@@ -87,6 +87,11 @@ def log_probabilities(w: Weights, ids: np.ndarray, offsets: np.ndarray) -> np.nd
     return out
 
 
+def flat(values: np.ndarray) -> np.ndarray:
+    """All positions of all windows as rows."""
+    return values.reshape(-1, values.shape[-1])
+
+
 def _gradients(w: Weights, inputs: np.ndarray, target: np.ndarray, scored: np.ndarray) -> Weights:
     x, q, k, v, a, hidden = _forward(w, inputs)
     p = hidden @ w["out"] + w["bias"]
@@ -94,7 +99,6 @@ def _gradients(w: Weights, inputs: np.ndarray, target: np.ndarray, scored: np.nd
     p /= p.sum(axis=2, keepdims=True)
     np.put_along_axis(p, target[..., None], np.take_along_axis(p, target[..., None], 2) - 1, 2)
     p *= (scored / max(1, scored.sum())).astype(np.float32)[..., None]
-    flat = lambda t: t.reshape(-1, t.shape[-1])
     d = {"out": flat(hidden).T @ flat(p), "bias": flat(p).sum(axis=0, keepdims=True)}
     dh = p @ w["out"].T
     da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
