@@ -54,7 +54,8 @@ def point_concurrency(
     ``intervals`` (``None`` counts 1); weights are treated as 0 when null.
     ``exclude_same`` names extra key columns (for example the check number):
     intervals sharing them with the probe are not counted for the weights in
-    ``exclude_weights`` (default: all of them).  Returns one row
+    ``exclude_weights`` (default: all of them); each such key should have few
+    intervals, as they are summed in one window.  Returns one row
     per probe with ``probe_id`` and the weight columns, 0 when nothing covers it.
     """
     keys, probe_id = list(keys), list(probe_id)
@@ -96,10 +97,13 @@ def point_concurrency(
     exw = list(exclude_weights) if exclude_weights is not None else wnames
     exw = [w for w in exw if w in wnames]
     if ex and exw:
-        own_events = events.select(
-            *keys, *ex, "_t", "_k", "_chunk", *exw, *[c for c in events.columns if c.startswith("_p_")]
+        # One excluded key has few events, so a single window covers all its hours.
+        before = Window.partitionBy(*keys, *ex).orderBy("_t", "_k").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
         )
-        own = _running_sums(own_events, keys + ex, exw, chunk_us, "_b_")
+        own = events.select(
+            "_k", *[f"_p_{c}" for c in probe_id], *[F.sum(n).over(before).alias(f"_b_{n}") for n in exw]
+        ).where(F.col("_k") == _KIND_PROBE).drop("_k")
         joined = totals.join(own, on=[f"_p_{c}" for c in probe_id], how="inner")
         out_cols = [
             (F.col(f"_a_{n}") - F.col(f"_b_{n}")).alias(n) if n in exw else F.col(f"_a_{n}").alias(n)

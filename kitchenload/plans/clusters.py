@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenload.functions.categories import daypart
-from kitchenload.functions.timefuncs import floor_to_slot, hhmm_label, weekday
+from kitchenload.functions.timefuncs import floor_to_slot, hhmm_label, holiday_flag, weekday
 from kitchenload.operators.kmeans import kmeans, rank_clusters, standardize, to_vectors
 from kitchenload.plans.labor import store_labor_features_frame
+from kitchenload.plans.load import order_point_load_frame, stacked_load_curves
 from kitchenload.plans.slots import (
     slot_bottlenecks_frame,
     slot_features_frame,
@@ -83,14 +84,28 @@ def slot_cluster_labels(spark: SparkSession, data_dir: str, k: int = 6, seed: in
     return write_table(labelled, f"{run}/labelled_items", partition_by=["business_date"])
 
 
+def load_curve_by_slot_class(
+    spark: SparkSession, data_dir: str, min_count: int = 14,
+    measures: tuple[str, ...] = ("total_orders", "total_items", "seated_guests"), k: int = 6, seed: int = 11,
+) -> DataFrame:
+    """Order-time response to each load measure within every slot class of a store.
+
+    Orders in slots without a class (seen on holidays only) have class -1.
+    """
+    t = Tables(spark, data_dir)
+    classes, _ = cluster_slot_features(slot_features_frame(t), k, seed)
+    orders = order_point_load_frame(t).withColumn("weekday", weekday("business_date")).withColumn(
+        "slot_time", hhmm_label(floor_to_slot("order_start_ts"))
+    )
+    orders = orders.join(classes, on=["store_key", *SLOT_ID], how="left").na.fill(-1, subset=["class"])
+    return stacked_load_curves(orders, ["class"], measures, min_count)
+
+
 def bottleneck_features(t: Tables) -> DataFrame:
     """Per typical-week slot and station: mean bottleneck orders over mean overlapping orders."""
     b = with_week_position(slot_bottlenecks_frame(t))
-    cal_days = with_week_position(slot_load_frame(t)).where(F.col("holiday") == 0).select(
-        "store_key", "business_date", "slot_start", *SLOT_ID
-    )
-    b = b.join(cal_days.select("store_key", "business_date", "slot_start"),
-               on=["store_key", "business_date", "slot_start"], how="left_semi")
+    holidays = t.calendar_days.where(holiday_flag("nat_holiday_desc") == 1).select("business_date")
+    b = b.join(holidays, on="business_date", how="left_anti")
     tot = b.groupBy("store_key", *SLOT_ID).agg(F.sum("orders").alias("_tot"))
     st = b.groupBy("store_key", *SLOT_ID, "station_name").agg(F.sum("orders").alias("_n"))
     stations = b.select("store_key", "station_name").distinct()

@@ -7,6 +7,9 @@ scanned once and no pairs of orders are ever formed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,27 +32,26 @@ def _is(col: str, value: str) -> F.Column:
     return F.when(F.col(col) == value, 1).otherwise(0)
 
 
-def load_intervals(lines: DataFrame, ords: DataFrame, visits: DataFrame) -> DataFrame:
-    """Orders, lines and visits as one interval table with a weight column per measure."""
-    zero = F.lit(0).cast("long")
-    o = ords.select(
-        *STORE_DAY, "check_num", F.col("order_start_ts").alias("s"), F.col("bumped_ts").alias("e"),
-        _is("service", "on").cast("long").alias("on_orders"),
-        _is("service", "off").cast("long").alias("off_orders"),
-        zero.alias("on_items"), zero.alias("off_items"), zero.alias("seated_guests"),
-    )
-    li = lines.select(
-        *STORE_DAY, "check_num", F.col("order_start_ts").alias("s"), F.col("bumped_ts").alias("e"),
-        zero.alias("on_orders"), zero.alias("off_orders"),
-        _is("service", "on").cast("long").alias("on_items"),
-        _is("service", "off").cast("long").alias("off_items"), zero.alias("seated_guests"),
-    )
-    v = visits.select(
-        *STORE_DAY, "check_num", F.col("open_ts").alias("s"), F.col("close_ts").alias("e"),
-        zero.alias("on_orders"), zero.alias("off_orders"), zero.alias("on_items"),
-        zero.alias("off_items"), F.col("guests").cast("long").alias("seated_guests"),
-    )
-    return o.unionByName(li).unionByName(v)
+def load_intervals(lines: DataFrame, ords: DataFrame, visits: DataFrame,
+                   measures: Sequence[str] = LOAD_WEIGHTS) -> DataFrame:
+    """Orders, lines and visits as one interval table with a weight column per measure.
+
+    Tables that add to none of the ``measures`` are left out.
+    """
+    on, off = _is("service", "on"), _is("service", "off")
+    sources = [
+        (ords, "order_start_ts", "bumped_ts", {"on_orders": on, "off_orders": off}),
+        (lines, "order_start_ts", "bumped_ts", {"on_items": on, "off_items": off}),
+        (visits, "open_ts", "close_ts", {"seated_guests": F.col("guests")}),
+    ]
+    parts = [
+        df.select(
+            *STORE_DAY, "check_num", F.col(start).alias("s"), F.col(end).alias("e"),
+            *[own.get(m, F.lit(0)).cast("long").alias(m) for m in measures],
+        )
+        for df, start, end, own in sources if own.keys() & set(measures)
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def point_load(lines: DataFrame, ords: DataFrame, visits: DataFrame,
@@ -57,7 +59,7 @@ def point_load(lines: DataFrame, ords: DataFrame, visits: DataFrame,
     """Per order at t = order_minute: other checks' orders and lines in progress
     (start <= t < end) and all seated guests (own party included)."""
     weights = weights or LOAD_WEIGHTS
-    ivl = load_intervals(lines, ords, visits)
+    ivl = load_intervals(lines, ords, visits, weights)
     counts = point_concurrency(
         ivl, ords.select(*ORDER_KEY), keys=STORE_DAY, start="s", end="e",
         probe_time="order_minute", weights={w: w for w in weights}, probe_id=ORDER_KEY,
@@ -142,6 +144,17 @@ def load_curve(df: DataFrame, keys: list[str], level: str, min_count: int,
     return df.groupBy(*keys, level).agg(*aggs).where(F.col("n_orders") > min_count)
 
 
+def stacked_load_curves(df: DataFrame, split: Sequence[str], measures: Sequence[str], min_count: int) -> DataFrame:
+    """Mean order minutes per store, ``split`` columns and level of each load measure."""
+    keys = ["store_key", *split]
+    stacked = df.select(
+        *keys, "order_seconds",
+        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("long").alias("level"))
+                            for m in measures])).alias("_m"),
+    ).select(*keys, "order_seconds", "_m.measure", "_m.level")
+    return load_curve(stacked, [*keys, "measure"], "level", min_count, median=False)
+
+
 def order_load_curve(spark: SparkSession, data_dir: str, min_count: int = 20) -> DataFrame:
     """How mean order time grows with the number of concurrent orders, per store."""
     pl = order_point_load_frame(Tables(spark, data_dir))
@@ -159,15 +172,7 @@ def load_curve_by_channel(spark: SparkSession, data_dir: str, min_count: int = 1
 
     cal = t.calendar_days.select("business_date", holiday_flag("nat_holiday_desc").alias("holiday"))
     pl = pl.join(cal, on="business_date", how="left").na.fill(0, subset=["holiday"])
-    stacked = pl.select(
-        "store_key", "service", "holiday", "order_seconds",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("long").alias("level"))
-                            for m in measures])).alias("_m"),
-    ).select("store_key", "service", "holiday", "order_seconds", "_m.measure", "_m.level")
-    return load_curve(stacked, ["store_key", "service", "holiday", "measure"], "level",
-                      min_count, median=False).select(
-        "store_key", "service", "holiday", "measure", "level", "n_orders", "mean_minutes"
-    )
+    return stacked_load_curves(pl, ["service", "holiday"], measures, min_count)
 
 
 def items_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:

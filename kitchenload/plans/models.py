@@ -8,9 +8,11 @@ Per-store linear models are fitted from aggregated Gram matrices (see
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -40,7 +42,7 @@ from kitchenload.operators.linear import (
 from kitchenload.plans.base import ORDER_KEY
 from kitchenload.plans.load import order_point_load_frame
 from kitchenload.plans.repair import guest_estimate_frame
-from kitchenload.session import checkpoint_dir, new_run_dir
+from kitchenload.session import checkpoint_dir, new_run_dir, output_root
 from kitchenload.sources.extracts import kitchen_items_frame
 from kitchenload.sources.sinks import write_table
 from kitchenload.sources.tables import Tables
@@ -170,17 +172,35 @@ def fit_ols(rows: DataFrame) -> DataFrame:
     return ols_from_gram(g, ["store_key"], FEATURES)
 
 
-def save_coefficients(spark: SparkSession, coefs: DataFrame, job: str) -> tuple[DataFrame, str]:
+PUBLISHED = "job string, data_dir string, path string, published timestamp"
+
+
+def publish_model(spark: SparkSession, coefs: DataFrame, job: str, data_dir: str) -> DataFrame:
+    """Write a coefficient table and list it as the newest model of ``job`` on ``data_dir``."""
     path = new_run_dir(spark, job) + "/model"
-    return write_table(coefs, path), path
+    saved = write_table(coefs, path)
+    entry = spark.createDataFrame([(job, data_dir, path)], "job string, data_dir string, path string")
+    entry.withColumn("published", F.current_timestamp()).write.mode("append").parquet(f"{output_root(spark)}/published_models")
+    return saved
+
+
+def published_model(spark: SparkSession, job: str, data_dir: str) -> str | None:
+    """Where the newest published model of ``job`` on ``data_dir`` lies, if there is one."""
+    try:
+        models = spark.read.schema(PUBLISHED).parquet(f"{output_root(spark)}/published_models")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    same = models.where((F.col("job") == job) & (F.col("data_dir") == data_dir))
+    return same.agg(F.max_by("path", "published")).first()[0]
 
 
 def order_time_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-store least squares of order seconds on load and party size; the coefficient
     table is written and saved as the model for batch scoring."""
     coefs = fit_ols(model_rows(Tables(spark, data_dir)))
-    saved, _ = save_coefficients(spark, coefs.select("store_key", "term", "coef"), "order_time_regression")
-    return saved
+    return publish_model(spark, coefs.select("store_key", "term", "coef"), "order_time_regression", data_dir)
 
 
 def linear_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,14 +237,15 @@ def lasso_order_time(spark: SparkSession, data_dir: str, alpha: float = 0.1) ->
 # ---------------------------------------------------------------- long-order classifier
 def classifier_predictions(rows: DataFrame, threshold: float = 0.005) -> tuple[DataFrame, DataFrame]:
     coefs = logistic_newton(rows.where(F.col("set") == "fit"), ["store_key"], FEATURES, "long_order")
-    p = predict(rows.where(F.col("set") == "holdout"), coefs, ["store_key"], FEATURES, out="_eta")
+    p = predict(rows.where(F.col("set").isin("fit", "holdout")), coefs, ["store_key"], FEATURES, out="_eta")
     p = p.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta"))))
     p = p.withColumn("predicted", F.when(F.col("probability") >= threshold, 1).otherwise(0))
-    return p.select(*ORDER_KEY, "long_order", "probability", "predicted"), coefs
+    return p.select(*ORDER_KEY, "set", "long_order", "probability", "predicted"), coefs
 
 
-def class_metrics(pred: DataFrame) -> DataFrame:
-    return pred.groupBy("store_key").agg(
+def class_metrics(pred: DataFrame, *split: str) -> DataFrame:
+    """Accuracy and recall of each class per store and ``split`` column."""
+    return pred.groupBy("store_key", *split).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.when(F.col("predicted") == F.col("long_order"), 1.0).otherwise(0.0)).alias("accuracy"),
         F.avg(F.when(F.col("long_order") == 1, F.col("predicted").cast("double"))).alias("recall_long"),
@@ -234,32 +255,36 @@ def class_metrics(pred: DataFrame) -> DataFrame:
 
 def long_order_classifier(spark: SparkSession, data_dir: str, threshold: float = 0.005) -> DataFrame:
     """Per-store L2 logistic regression of orders over 40 minutes; hold-out predictions
-    with a low threshold.  Writes the model and accuracy / recall per store."""
+    with a low threshold.  Writes the model, and accuracy and recall per store on the
+    fit and the hold-out rows."""
     rows = model_rows(Tables(spark, data_dir))
     pred, coefs = classifier_predictions(rows, threshold)
     run = new_run_dir(spark, "long_order_classifier")
     write_table(coefs, f"{run}/model", reread=False)
     pred = write_table(pred, f"{run}/predictions")
-    write_table(class_metrics(pred), f"{run}/metrics", reread=False)
-    return pred
+    write_table(class_metrics(pred, "set"), f"{run}/metrics", reread=False)
+    return pred.where(F.col("set") == "holdout").drop("set")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.005) -> DataFrame:
     """Accuracy and per-class recall of hold-out long-order predictions per store."""
     pred, _ = classifier_predictions(model_rows(Tables(spark, data_dir)), threshold)
-    return class_metrics(pred)
+    return class_metrics(pred.where(F.col("set") == "holdout"))
 
 
 # ---------------------------------------------------------------- what-if scenarios
-def scenario_grid_frame(rows: DataFrame, max_off_orders: int = 14, ipo: tuple[int, ...] = (1, 5, 10)) -> DataFrame:
+HELD = ["on_orders", "on_items", "seated_guests"]
+
+
+def scenario_grid_frame(rows: DataFrame, max_off_orders: int = 14, ipo: tuple[int, ...] = (1, 5, 10),
+                        context: Sequence[str] = ("weekday", "half"), held: Sequence[str] = HELD) -> DataFrame:
+    """Off-premise order counts and items per order for each store, ``context`` and party
+    size, with the ``held`` columns at their medians there."""
     x = rows.withColumn("weekday", weekday("business_date")).withColumn(
         "half", floor_half(ts_business_clock("order_start_ts"))
     )
-    ctx = ["store_key", "weekday", "half", "guests"]
-    typical = x.groupBy(*ctx).agg(
-        F.median("on_orders").alias("on_orders"), F.median("on_items").alias("on_items"),
-        F.median("seated_guests").alias("seated_guests"),
-    )
+    ctx = ["store_key", *context, "guests"]
+    typical = x.groupBy(*ctx).agg(*[F.median(c).alias(c) for c in held])
     observed = x.groupBy(*ctx, F.col("off_orders").cast("int").alias("off_orders")).agg(
         F.avg(F.col("order_seconds") / 60.0).alias("observed_minutes")
     )
@@ -268,8 +293,7 @@ def scenario_grid_frame(rows: DataFrame, max_off_orders: int = 14, ipo: tuple[in
     ).select("*", F.explode(F.array(*[F.lit(i) for i in ipo])).alias("ipo"))
     grid = grid.withColumn("off_items", (F.col("off_orders") * F.col("ipo")).cast("int"))
     out = grid.join(observed, on=[*ctx, "off_orders"], how="left")
-    return out.select(*ctx, "off_orders", "ipo", "on_orders", "on_items", "seated_guests", "off_items",
-                      "observed_minutes")
+    return out.select(*ctx, "off_orders", "ipo", *held, "off_items", "observed_minutes")
 
 
 def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,14 +305,17 @@ def scenario_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def what_if_scores(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score the scenario grid with the saved per-store least-squares model.
 
-    When ``model_path`` is not given, the model is fitted and saved first; the
-    scores always come from the model read back from storage.
+    Without ``model_path`` the newest model that :func:`order_time_regression`
+    published for ``data_dir`` is loaded; if there is none, it is fitted and
+    published first.
     """
     t = Tables(spark, data_dir)
     rows = model_rows(t)
+    model_path = model_path or published_model(spark, "order_time_regression", data_dir)
     if model_path is None:
-        _, model_path = save_coefficients(spark, fit_ols(rows).select("store_key", "term", "coef"), "what_if_model")
-    coefs = spark.read.parquet(model_path)
+        coefs = publish_model(spark, fit_ols(rows).select("store_key", "term", "coef"), "order_time_regression", data_dir)
+    else:
+        coefs = spark.read.parquet(model_path)
     grid = scenario_grid_frame(rows)
     scored = predict(grid, coefs, ["store_key"], FEATURES, out="_sec")
     out = scored.select(
@@ -309,7 +336,7 @@ def tree_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assembler(features: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
+    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
 
 
 def _eval_rows(pred: DataFrame, label: str = "order_seconds") -> DataFrame:
@@ -336,6 +363,21 @@ def forest_order_time(spark: SparkSession, data_dir: str, trees: int = 200, dept
     return _eval_rows(model.transform(rows.where(F.col("set").isin("fit", "holdout"))))
 
 
+def what_if_scores_by_class(spark: SparkSession, data_dir: str, trees: int = 200, depth: int = 5,
+                            min_leaf: int = 30, seed: int = 7) -> DataFrame:
+    """What-if minutes per slot class and holiday flag, by a random forest that also knows
+    the labor hours; these stay at their median in each context."""
+    rows = tree_rows(spark, data_dir)
+    rf = RandomForestRegressor(labelCol="order_seconds", numTrees=trees, maxDepth=depth,
+                               minInstancesPerNode=min_leaf, featureSubsetStrategy="all", seed=seed)
+    context = ["class", "holiday"]
+    grid = scenario_grid_frame(rows, context=context, held=[*HELD, "cook_hrs", "prep_hrs", "server_hrs"])
+    return _fit_tree(rows, rf).transform(grid).select(
+        "store_key", *context, "guests", "off_orders", "ipo",
+        (F.col("prediction") / 60.0).alias("predicted_minutes"), "observed_minutes",
+    )
+
+
 def boosted_order_time(spark: SparkSession, data_dir: str, rounds: int = 100, depth: int = 6,
                        min_leaf: int = 60, step: float = 0.1, seed: int = 7) -> DataFrame:
     """Gradient-boosted trees of order seconds; returns R-squared and RMSE per set."""

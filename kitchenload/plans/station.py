@@ -22,12 +22,15 @@ STATION_LOAD_COLUMNS = [
     "line_id", "store_key", "business_date", "full_hour", "holiday", "station_name",
     "ticket_time", "cook_time", "order_time", "item_at_station",
 ]
+LINE_INPUTS = [
+    *[c for c in STATION_LOAD_COLUMNS if c != "item_at_station"], "sent_time", "order_start_ts", "cooking_ts", "bumped_ts",
+]
 STATION_KEY = ["store_key", "business_date", "station_name"]
 
 
 def station_load_frame(items: DataFrame, keep_zero: bool = False) -> DataFrame:
     """Per item line: lines cooking at its station at its cooking start."""
-    live = materialize(items.where(F.col("bumped_ts").isNotNull()))
+    live = materialize(items.where(F.col("bumped_ts").isNotNull()).select(*LINE_INPUTS))
     counts = point_concurrency(
         live, live.select(*STATION_KEY, "line_id", "cooking_ts"), keys=STATION_KEY,
         start="cooking_ts", end="bumped_ts", probe_time="cooking_ts",

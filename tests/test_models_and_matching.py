@@ -120,3 +120,13 @@ def test_logistic_newton_matches_numpy(spark):
         hess = X.T @ (X * (q * (1 - q))[:, None]) + reg
         w -= np.linalg.solve(hess, grad)
     assert np.allclose(got.loc[["intercept", "a", "b"], "coef"], w, atol=1e-6)
+
+
+def test_logistic_with_one_label_has_an_infinite_intercept(spark):
+    rows = [(1, float(i), 0) for i in range(5)] + [(2, float(i), 1) for i in range(5)]
+    rows += [(3, float(i), int(i in (2, 4, 5))) for i in range(6)]
+    got = logistic_newton(spark.createDataFrame(rows, "g int, a double, y int"), ["g"], ["a"], "y")
+    coef = {(r.g, r.term): r.coef for r in got.collect()}
+    assert [coef[1, "intercept"], coef[1, "a"]] == [-np.inf, 0.0]
+    assert [coef[2, "intercept"], coef[2, "a"]] == [np.inf, 0.0]
+    assert np.isfinite(coef[3, "intercept"]) and coef[3, "a"] > 0
