@@ -1,7 +1,7 @@
 """Mixing document sources to target weights by Pfair scheduling.
 
-The documents of each source are dealt into blocks of about equal size.  Over
-one period the schedule has a slot for every block that a source is due: block j
+The documents of each source are dealt into blocks of equal size; only the last
+may be smaller.  Over one period the schedule has a slot for every block that a source is due: block j
 of a source with a share of ``a`` slots in ``p`` is released at slot
 ``floor(j * p / a)`` and due by slot ``ceil((j + 1) * p / a)``.  Each slot goes to
 the released block with the earliest deadline.  Then no source is ever a whole
@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from kitchenload.llm.storage import read_table
 
-#: Documents of one block, on average.
+#: Documents of one block.
 BLOCK_DOCS = 32
+#: Documents are ranked within ranges of their random order: about so many in each, but no more than so many ranges a source.
+RANGE_DOCS, RANGES = 64, 4096
 #: Target weights are rounded to this many parts of the whole, or four parts a source if that is more.
 PARTS = 1000
 #: Without given weights, a source weighs its number of documents to this power, which favours small sources.
 EXPONENT = 0.7
-#: Sources whose schedule is small enough to be sent to every task.
-BROADCAST_SOURCES = 10_000
+#: Sources whose schedule, and ranges whose counts, are few enough to be sent to every task.
+BROADCAST_SOURCES, BROADCAST_RANGES = 10_000, 500_000
 
 
 def _turns(shares: Column) -> Column:
@@ -83,26 +85,47 @@ def schedule(sizes: DataFrame, weights: dict[str | None, float] | None = None) -
     )
 
 
+def _ranked(docs: DataFrame, seed: int, broadcast: bool) -> DataFrame:
+    """Add ``_rank``, the exact place from 0 of each document in the random order of its source.
+
+    The order is cut into ranges.  Their counts tell how many documents come
+    before each range, so only the documents of one range are sorted together.
+    """
+    ranges = F.least(F.lit(RANGES), F.ceil(F.col("documents") / RANGE_DOCS))
+    order = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40))
+    docs = docs.withColumn("_order", order).withColumn("_range", F.floor(F.col("_order") / F.lit(float(1 << 40)) * ranges))
+    earlier = Window.partitionBy("_of").orderBy("_in").rowsBetween(Window.unboundedPreceding, -1)  # one row a range
+    counts = docs.groupBy(F.col("source").alias("_of"), F.col("_range").alias("_in")).count()
+    before = counts.select("_of", "_in", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("source", "_range").orderBy("_order", "doc_id"))
+    ranked = docs.withColumn("_within", within).join(
+        F.broadcast(before) if broadcast else before, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_range") == F.col("_in"))
+    )
+    return ranked.withColumn("_rank", F.col("_before") + F.col("_within") - 1).drop("_order", "_range", "_of", "_in", "_before", "_within")
+
+
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, seed: int = 0) -> DataFrame:
     """Give every document of ``docs`` (doc_id, source, ...) a slot, and order them by it.
 
     Adds ``target`` (the source's share of the mixture), ``block`` and ``slot``,
     replacing columns of these names.  Within a source the order is random but
-    fixed by ``seed`` and doc_id.  Once a source is used up its slots stay empty,
-    and the others keep their proportions.  Rows without a source form a source
-    of their own.
+    fixed by ``seed`` and doc_id.  Until a source is used up, none is a whole
+    block of documents ahead of or behind its target after any slot; then its
+    slots stay empty, and the others keep their proportions.  Rows without a
+    source form a source of their own.
     """
     docs = docs.drop("target", "block", "slot")
     plan = schedule(docs.groupBy("source").agg(F.count("*").alias("documents")), weights)
     plan = plan.select(F.col("source").alias("_source"), "documents", "share", "period", "slots", "target")
-    if plan.count() <= BROADCAST_SOURCES:
+    size = plan.agg(F.count("*").alias("sources"), F.sum(F.least(F.lit(RANGES), F.ceil(F.col("documents") / RANGE_DOCS))).alias("ranges")).first()
+    if size.sources <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
-    random = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    blocks = F.ceil(F.col("documents") / BLOCK_DOCS)
-    block = F.floor(random * blocks)
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    ranked = _ranked(docs.join(plan.select("_source", "documents"), same).drop("_source"), seed, (size.ranges or 0) <= BROADCAST_RANGES).drop("documents")
+    block = F.floor(F.col("_rank") / BLOCK_DOCS)
     slot = F.floor(F.col("block") / F.col("share")) * F.col("period") + F.get("slots", (F.col("block") % F.col("share")).cast("int"))
-    mixed = docs.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("block", block).withColumn("slot", slot)
-    mixed = mixed.drop("_source", "documents", "share", "period", "slots")
+    mixed = ranked.join(plan, same).withColumn("block", block).withColumn("slot", slot)
+    mixed = mixed.drop("_source", "documents", "share", "period", "slots", "_rank")
     return mixed.repartitionByRange("slot").sortWithinPartitions("slot", F.xxhash64(F.lit(seed + 1), "doc_id"))
 
 

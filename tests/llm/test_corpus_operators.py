@@ -127,6 +127,23 @@ def test_mixture_stays_within_one_block(spark):
     assert [r.slot for r in mixed] == sorted(r.slot for r in mixed)
 
 
+def test_mixed_documents_stay_within_one_block(spark):
+    sizes = {"a": 9000, "b": 5000, None: 700}
+    rows = [(i, source) for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string")).toPandas()
+    assert sorted(mixed.doc_id) == list(range(len(rows)))
+    source = mixed.source.where(mixed.source.notna(), None)
+    own = {s: mixed[source.isna() if s is None else source == s] for s in sizes}
+    used_up = min(part.slot.max() for part in own.values())
+    for name, part in own.items():
+        blocks = part.groupby("block").size()
+        assert blocks.index.tolist() == list(range(-(-sizes[name] // mixing.BLOCK_DOCS)))
+        assert (blocks.iloc[:-1] == mixing.BLOCK_DOCS).all()
+        given = np.bincount(part.slot, minlength=used_up)[:used_up].cumsum()
+        due = np.arange(1, used_up + 1) * part.target.iloc[0] * mixing.BLOCK_DOCS
+        assert np.abs(given - due).max() < mixing.BLOCK_DOCS
+
+
 def test_top_products(spark):
     random.seed(2)
     rows = [(i, [random.gauss(0, 1) for _ in range(12)]) for i in range(300)]
