@@ -121,11 +121,9 @@ class Trainer:
         self.mean = {k: np.zeros_like(v) for k, v in weights.items()}
         self.square = {k: np.zeros_like(v) for k, v in weights.items()}
 
-    def learn(self, ids: np.ndarray, offsets: np.ndarray, one_in: int = 1) -> None:
-        """One pass over every ``one_in``-th batch of windows."""
-        for number, (inputs, places, scored) in enumerate(windows(ids, offsets)):
-            if number % one_in:
-                continue
+    def learn(self, ids: np.ndarray, offsets: np.ndarray) -> None:
+        """One pass over all windows."""
+        for inputs, places, scored in windows(ids, offsets):
             self.steps += 1
             for k, g in _gradients(self.weights, inputs, ids[places], scored).items():
                 self.mean[k] += 0.1 * (g - self.mean[k])

@@ -25,8 +25,8 @@ from kitchenload.llm.attention import END, WORD_IDS, Trainer, Weights, flatten,
 from kitchenload.llm.storage import read_table, shuffle_partitions, stage
 from kitchenload.llm.words import Texts, Words, as_texts, blocks
 
-#: Texts of the first fit (about), passes over them, and the share of windows that tasks train on.
-FIRST_TEXTS, FIRST_PASSES, ONE_IN = 300, 6, 8
+#: Texts of the first fit (about), and passes over them.
+FIRST_TEXTS, FIRST_PASSES = 300, 6
 #: The key that counts the ends of texts among the words.
 END_KEY = -1
 RESULT = "doc_id long, held_out boolean, n_tokens long, n_known long, counts_score double, score double"
@@ -62,7 +62,7 @@ def fit_network(docs: DataFrame) -> Weights:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Trainer(start, rate=0.003)
         for block in blocks(batches):
-            own.learn(*subword_ids(_lower_words(block.column("text"))), one_in=ONE_IN)
+            own.learn(*subword_ids(_lower_words(block.column("text"))))
         if own.steps:
             values = flatten(own.weights)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * own.steps), pa.array(np.full(len(values), own.steps))], ["at", "value", "steps"])
