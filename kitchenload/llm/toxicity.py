@@ -1,7 +1,7 @@
 """Toxicity scores by weak supervision.
 
 Many simple voters look for words and word beginnings that labelled toxic texts
-have and others lack.  A generative label model estimates, without looking at
+have far more often than others.  A generative label model estimates, without looking at
 the labels again, how often each voter speaks up on toxic and on clean texts and
 how far voters repeat each other, and so gives every training text a posterior
 probability.  A linear classifier on the votes is trained on these posteriors
@@ -27,6 +27,8 @@ TRAIN_TEXTS = 20_000
 #: Voters kept, and bytes of the word beginnings that they look for; 0 is the whole word.
 VOTERS = 400
 LENGTHS = (0, 3, 4, 5, 6, 7, 8)
+#: How many times more often toxic texts have a voter's pattern than clean ones, which may quote it, at least.
+RATIO = 10
 THRESHOLD = 0.7
 _powers = _Powers(0x4F1BBCDCBFA53E0B)
 _PLAIN = np.full(256, 0x20, np.uint8)  # punctuation and digits separate words
@@ -105,7 +107,7 @@ def choose_voters(examples: DataFrame, toxic: int, clean: int, count: int = VOTE
     share = toxic / (toxic + clean)
     chance = a * np.log(np.maximum(a, 1e-9) / ((a + b) * share)) + b * np.log(np.maximum(b, 1e-9) / ((a + b) * (1 - share)))
     # Twice the log-likelihood ratio has to beat the largest value expected among so many patterns.
-    good = (a / toxic > 200 * b / clean) & (2 * chance > 2 * np.log(len(seen)) + 2)
+    good = (a / toxic > RATIO * b / clean) & (2 * chance > 2 * np.log(len(seen)) + 2)
     best = np.flatnonzero(good)[np.argsort(-chance[good], kind="stable")[:count]]
     return np.sort(seen.pattern.to_numpy()[best].astype(np.int64).view(np.uint64))
 
@@ -160,13 +162,15 @@ def fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 0.02) ->
 def train(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_TEXTS) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (doc_id, toxic) marks 0 or 1.
 
-    Uses about ``limit`` labelled texts, chosen by a hash of doc_id.  Without
+    Uses about ``limit`` labelled texts, chosen by a hash of doc_id; equal
+    texts with the same label count once.  Without
     toxic and clean examples every text gets the score 0.5 or the label at hand.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
     total = known.count()
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, limit / max(total, 1)))
-    examples = stage(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled")  # at most about ``limit`` ids
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # at most about ``limit`` ids
+    examples = stage(labelled.select("text", "toxic").distinct(), "labelled")
     counts = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     voters = choose_voters(examples, toxic, clean) if toxic and clean else np.zeros(0, np.uint64)
