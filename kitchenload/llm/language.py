@@ -90,15 +90,15 @@ def fit(languages: list[str], grams: np.ndarray, landmarks: int = LANDMARKS) ->
 def train(examples: DataFrame, per_language: int = TRAIN_TEXTS) -> LanguageModel:
     """Fit on ``examples`` (text, lang); rows where either is null are left out.
 
-    Of each language about ``per_language`` texts are used, chosen by hash.
+    Of each language about ``per_language`` different texts are used, chosen by hash.
     """
     known = examples.where("text is not null and lang is not null").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("count")).collect()}
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 1.2 * per_language / n))]) if counts else None
     if share is None:
         return fit([], np.zeros((0, FEATURES), bool))
     order = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    drawn = known.withColumn("order", order).where(F.col("order") < F.try_element_at(share, "lang") * (1 << 30))
+    drawn = known.withColumn("order", order).where(F.col("order") < F.try_element_at(share, "lang") * (1 << 30)).distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams, rows in _tables(batches):
