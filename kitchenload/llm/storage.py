@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kitchenload.session import checkpoint_dir
 
@@ -28,3 +30,9 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_fields(df: DataFrame, added: Iterable[tuple[str, str]]) -> StructType:
+    """The schema of ``df`` followed by the fields ``added`` (name, type)."""
+    new = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added))
+    return StructType([*df.schema.fields, *new.fields])
