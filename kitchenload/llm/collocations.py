@@ -26,12 +26,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenload.llm.storage import read_table, shuffle_partitions, stage
-from kitchenload.llm.words import _LOWER, Texts, _byte_powers, _BYTE_VALUES, as_texts, blocks, mix64, range_hashes, sequence_hashes
+from kitchenload.llm.words import _LOWER, Texts, _byte_powers, _BYTE_VALUES, as_texts, blocks, list_column, mix64, range_hashes, sequence_hashes
 
 MIN_COUNT = 100
 LONGEST = 5
 #: Phrases that a task gathers before it reports them.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 #: Places of the bit table (16 MB), however large the corpus; more survivors only let more rare phrases through.
 PLACES = 1 << 27
 UNKNOWN = "und"
@@ -183,36 +183,43 @@ def _survivors(min_count: int, gathered: int):
     return run
 
 
-def _exact_counts(longest: int, marked: np.ndarray, gathered: int):
-    """How often each task has the phrases whose places are marked; a null phrase stands for all words."""
+def _exact_counts(longest: int, marked: np.ndarray, partitions: int, gathered: int):
+    """How often each task has the phrases whose places are marked, one row for each language and partition.
+
+    A null phrase stands for all words of a language.
+    """
 
     def count(found: list[Phrases]) -> pa.RecordBatch:
-        langs, phrases, counts = [], [], []
-        totals: dict[str, int] = {}
         known: dict[str, int] = {}
-        shift, keys, starts, ends, owners = 0, [], [], [], []
+        totals, shift, columns = [], 0, ([], [], [], [])
         for one in found:
             code = np.array([known.setdefault(name, len(known)) for name in one.names], np.int64)
-            for name, n in zip(one.names, one.n_words.tolist()):
-                totals[name] = totals.get(name, 0) + n
-            keys.append(one.keys)
-            starts.append(one.starts + shift)
-            ends.append(one.ends + shift)
-            owners.append(code[one.langs])
+            totals.append((code, one.n_words))
+            for column, values in zip(columns, (one.keys, one.starts + shift, one.ends + shift, code[one.langs])):
+                column.append(values)
             shift += len(one.raw)
+        keys, starts, ends, langs = map(np.concatenate, columns)
+        keys, first, times = np.unique(keys, return_index=True, return_counts=True)
+        part = ((keys >> np.uint64(32)) % np.uint64(partitions)).astype(np.int64)
+        group = part * len(known) + langs[first]
+        order = np.argsort(group, kind="stable")
+        group, first, times = group[order], first[order], times[order]
         raw = np.concatenate([one.raw for one in found]).tobytes()
-        _, first, times = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-        names = list(known)
-        for column, values in ((starts, phrases), (ends, counts), (owners, langs)):
-            values.extend(np.concatenate(column)[first].tolist())
-        texts = [b" ".join(raw[a:b].split()) for a, b in zip(phrases, counts)]
+        texts = [b" ".join(raw[a:b].split()) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+        lead = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)])
+        words = np.zeros(len(known), np.int64)
+        for code, n in totals:
+            words[code] += n
+        names, all_parts = list(known), np.concatenate([group[lead] // len(known), np.zeros(len(known), np.int64)])
+        cuts = np.concatenate([lead, len(texts) + np.arange(len(known) + 1)])
         return pa.RecordBatch.from_arrays(
             [
-                pa.array([names[i] for i in langs] + list(totals), pa.string()),
-                pa.array(texts + [None] * len(totals), pa.binary()).cast(pa.string()),
-                pa.array(np.concatenate([times, np.array(list(totals.values()), np.int64)])),
+                pa.array([names[i] for i in (group[lead] % len(known)).tolist()] + names, pa.string()),
+                pa.array(all_parts, pa.int32()),
+                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(texts + [None] * len(known), pa.binary()).cast(pa.string())),
+                list_column(np.concatenate([times, words]), cuts, pa.int64()),
             ],
-            ["lang", "phrase", "a"],
+            ["lang", "part", "phrases", "counts"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,6 +240,38 @@ def _exact_counts(longest: int, marked: np.ndarray, gathered: int):
     return run
 
 
+def _totals(min_count: int, gathered: int):
+    """Add up the counts of one language and partition after another; rows arrive in their order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, waiting, size, limit = None, [], 0, gathered
+
+        def added() -> pa.Table:
+            return pa.concat_tables(waiting).group_by("phrase").aggregate([("a", "sum")]).rename_columns(["phrase", "a"])
+
+        def frequent() -> list[pa.RecordBatch]:
+            table = added()
+            table = table.filter(pc.or_(pc.is_null(table["phrase"]), pc.greater_equal(table["a"], min_count)))
+            return table.add_column(0, "lang", pa.array([group[0]] * len(table), pa.string())).to_batches()
+
+        for batch in batches:
+            for lang, part, phrases, counts in zip(*(batch.column(c) for c in ("lang", "part", "phrases", "counts"))):
+                if (lang.as_py(), part.as_py()) != group:
+                    if waiting:
+                        yield from frequent()
+                    group, waiting, size, limit = (lang.as_py(), part.as_py()), [], 0, gathered
+                waiting.append(pa.table({"phrase": phrases.values, "a": counts.values}))
+                size += len(counts.values)
+                if size >= limit:
+                    waiting = [added()]
+                    size = len(waiting[0])
+                    limit = max(gathered, 2 * size)
+        if waiting:
+            yield from frequent()
+
+    return run
+
+
 def marked_places(survivors: DataFrame) -> np.ndarray:
     """The bit table of all ``place`` values, which start at 1; its size does not depend on the data."""
     pages = survivors.groupBy(F.bitmap_bucket_number("place").alias("page")).agg(
@@ -257,8 +296,16 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
         .sortWithinPartitions("part", F.col("mass").asc_nulls_last())
         .mapInArrow(_survivors(min_count, gathered), "place long")
     )
-    exact = docs.mapInArrow(_exact_counts(longest, marked_places(survivors), gathered), "lang string, phrase string, a long")
-    return stage(exact.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(f"phrase is null or a >= {int(min_count)}"), "phrases")
+    exact = (
+        docs.mapInArrow(
+            _exact_counts(longest, marked_places(survivors), partitions, gathered),
+            "lang string, part int, phrases array<string>, counts array<long>",
+        )
+        .repartition("lang", "part")
+        .sortWithinPartitions("lang", "part")
+        .mapInArrow(_totals(min_count, gathered), "lang string, phrase string, a long")
+    )
+    return stage(exact, "phrases")
 
 
 def _joined(words: Column, start: Column, size: Column) -> Column:
