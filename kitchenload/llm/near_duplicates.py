@@ -33,8 +33,8 @@ from kitchenload.llm.components import connected_components
 from kitchenload.llm.storage import read_table, shuffle_partitions, stage
 from kitchenload.llm.words import Texts, as_texts, blocks, list_column, mix64, sequence_hashes, whole_hashes
 
-#: Documents of one comparison block.
-BLOCK_DOCS = 500
+#: Documents of one comparison block, and about how many shingles they have together.
+BLOCK_DOCS, BLOCK_SHINGLES = 500, 1_000_000
 #: Shingles of one matrix product.
 COLUMNS = 4096
 SETS = "doc_id long, node long, n_shingles long, short int, need int, prefix array<long>"
@@ -150,16 +150,18 @@ def _cells(groups: DataFrame, percent: int) -> DataFrame:
 
     A small group is one cell.  A large one is dealt into size classes, chosen so
     that partners are in the same or in neighbouring classes, and each class into
-    blocks; every pair of blocks that may hold partners is a cell.
+    blocks of few documents and few shingles; every pair of blocks that may hold
+    partners is a cell.
     """
     band = F.floor(F.log("n_shingles") / F.log(F.lit(100.0 / percent)) + 1e-9).cast("int")
     sized = groups.withColumn("band", band)
-    counts = sized.groupBy("group", "band").count()
+    weight = F.lit(1 / BLOCK_DOCS) + F.col("n_shingles") / BLOCK_SHINGLES
+    counts = sized.groupBy("group", "band").agg(F.sum(weight).alias("blocks"))
     parts = counts.select(
         "group",
         "band",
-        F.ceil(F.col("count") / BLOCK_DOCS).cast("int").alias("parts"),
-        F.sum("count").over(Window.partitionBy("group")).alias("all"),
+        F.ceil(F.col("blocks") - 1e-6).cast("int").alias("parts"),
+        F.ceil(F.sum("blocks").over(Window.partitionBy("group")) - 1e-6).alias("all"),
     )
     above = parts.select("group", (F.col("band") - 1).alias("band"), F.col("parts").alias("above"))
     below = parts.select("group", (F.col("band") + 1).alias("band"), F.col("parts").alias("below"))
@@ -176,7 +178,7 @@ def _cells(groups: DataFrame, percent: int) -> DataFrame:
     own = cells("parts", lambda i: cell(F.col("band"), 0, F.least(i, F.col("part")), F.greatest(i, F.col("part"))))
     up = cells("above", lambda i: cell(F.col("band"), 1, F.col("part"), i))
     down = cells("below", lambda i: cell(F.col("band") - 1, 1, i, F.col("part")))
-    every = F.when(F.col("all") <= BLOCK_DOCS, F.array(F.xxhash64("group"))).otherwise(F.concat(own, up, down))
+    every = F.when(F.col("all") <= 1, F.array(F.xxhash64("group"))).otherwise(F.concat(own, up, down))
     return sized.join(placed, ["group", "band"]).withColumn("part", part).select("doc_id", "node", F.explode(every).alias("cell"))
 
 
@@ -207,9 +209,15 @@ def linked(values: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
         label = least
 
 
+def _sets_in_blocks(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The result of :func:`shingle_sets`, made from a few texts at a time."""
+    parts = [shingle_sets(as_texts(b.column("text")), size) for b in blocks([pa.record_batch({"text": texts})])]
+    return np.concatenate([v for v, _ in parts]), np.concatenate([[0], np.cumsum(np.concatenate([np.diff(o) for _, o in parts]))])
+
+
 def _compare(size: int, percent: int):
     def links(nodes: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
-        values, offsets = shingle_sets(as_texts(texts), size)
+        values, offsets = _sets_in_blocks(texts, size)
         right = set_names(values, offsets) == nodes  # several rows may carry one id
         label = linked(values, offsets, percent)
         label = np.where(right, label, np.arange(len(label)))

@@ -89,6 +89,17 @@ def test_large_candidate_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in groups.collect()} == {0}
 
 
+def test_cells_of_long_texts_are_small(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 20_000)
+    base = [f"w{i}" for i in range(5000)]
+    rows = [(i, " ".join([*base[:i], f"edit{i}", *base[i + 1 :]])) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = docs.select("doc_id", F.col("doc_id").alias("node"), F.lit(0).alias("group"), F.lit(4996).cast("long").alias("n_shingles"))
+    cells = near_duplicates._cells(groups, 80).groupBy("cell").agg(F.count("*").alias("n")).collect()
+    assert len(cells) > 10 and max(c.n for c in cells) < 25
+    assert {r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == {0}
+
+
 def test_tokens_match_the_library_and_come_back(docs):
     model = token_counts.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
