@@ -108,13 +108,15 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     """Give every document of ``docs`` (doc_id, source, ...) a slot, and order them by it.
 
     Adds ``target`` (the source's share of the mixture), ``block`` and ``slot``,
-    replacing columns of these names.  Within a source the order is random but
-    fixed by ``seed`` and doc_id.  Until a source is used up, none is a whole
-    block of documents ahead of or behind its target after any slot; then its
-    slots stay empty, and the others keep their proportions.  Rows without a
-    source form a source of their own.
+    replacing columns of these names; columns of any other name stay as they are.
+    Within a source the order is random but fixed by ``seed`` and doc_id.  Until a
+    source is used up, none is a whole block of documents ahead of or behind its
+    target after any slot; then its slots stay empty, and the others keep their
+    proportions.  Rows without a source form a source of their own, repeated rows
+    are placed one by one, texts are not looked at, and an empty table stays empty.
     """
-    docs = docs.drop("target", "block", "slot")
+    row = F.struct(*(F.col(c) for c in docs.columns if c not in ("target", "block", "slot"))).alias("row")
+    docs = docs.select("doc_id", "source", row)
     plan = schedule(docs.groupBy("source").agg(F.count("*").alias("documents")), weights)
     plan = plan.select(F.col("source").alias("_source"), "documents", "share", "period", "slots", "target")
     size = plan.agg(F.count("*").alias("sources"), F.sum(F.least(F.lit(RANGES), F.ceil(F.col("documents") / RANGE_DOCS))).alias("ranges")).first()
@@ -125,8 +127,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     block = F.floor(F.col("_rank") / BLOCK_DOCS)
     slot = F.floor(F.col("block") / F.col("share")) * F.col("period") + F.get("slots", (F.col("block") % F.col("share")).cast("int"))
     mixed = ranked.join(plan, same).withColumn("block", block).withColumn("slot", slot)
-    mixed = mixed.drop("_source", "documents", "share", "period", "slots", "_rank")
-    return mixed.repartitionByRange("slot").sortWithinPartitions("slot", F.xxhash64(F.lit(seed + 1), "doc_id"))
+    mixed = mixed.repartitionByRange("slot").sortWithinPartitions("slot", F.xxhash64(F.lit(seed + 1), "doc_id"))
+    return mixed.select("row.*", "target", "block", "slot")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,10 @@ def test_mixture_stays_within_one_block(spark):
         due = np.arange(1, row.period + 1) * row.target
         given = np.isin(np.arange(row.period), row.slots).cumsum()
         assert np.abs(given - due).max() < 1
-    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.when(F.col("id") > 99, "big").alias("source"), F.lit(1).alias("slot"))
+    names = ("share", "documents", "slots", "period", "_rank", "slot", "row")  # names that the operator uses itself
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.when(F.col("id") > 99, "big").alias("source"), *(F.lit(-1).alias(n) for n in names))
+    assert mixing.mix_sources(docs).where("share + documents + slots + period + _rank + row = -6 and slot >= 0").count() == 500
+    assert mixing.mix_sources(docs.where("false")).count() == 0
     mixed = mixing.mix_sources(docs).collect()
     assert sorted(r.doc_id for r in mixed) == list(range(500))
     assert [r.slot for r in mixed] == sorted(r.slot for r in mixed)
