@@ -39,8 +39,13 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Turn texts into token ids."""
-    return encoding.encode_texts(docs, read_model())
+    """Turn texts into token ids, each with the document's slot in the mixture.
+
+    Reading a table back does not keep its order, so ``slot`` carries it.  Slots
+    follow from the ids and sources of the documents alone and are found again here.
+    """
+    slots = mixing.mix_sources(docs.select("doc_id", "source")).groupBy("doc_id").agg(F.min("slot").alias("slot"))
+    return encoding.encode_texts(docs, read_model()).join(slots, "doc_id", "left")
 
 
 STAGES = [
