@@ -90,7 +90,7 @@ def load_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Materialised bumped lines and orders, and the table visits built on them."""
     lines = materialize(bumped_lines(t).select(*LINE_COLUMNS))
     ords = materialize(orders_from_lines(lines, extra_keys=("service", "date_key")).drop("date_key"))
-    return lines, ords, visits_from(ords, t.checks)
+    return lines, ords, visits_from(ords, t.checks, t.kitchen_lines)
 
 
 def orders_from_lines(lines: DataFrame, extra_keys: tuple[str, ...] = ("service",)) -> DataFrame:
@@ -128,8 +128,13 @@ def orders(t: Tables) -> DataFrame:
     )
 
 
-def visits_from(ords: DataFrame, checks: DataFrame, grace_minutes: int = 10) -> DataFrame:
-    """Table visits of on-premise checks from their orders and current check version."""
+def visits_from(ords: DataFrame, checks: DataFrame, lines: DataFrame, grace_minutes: int = 10) -> DataFrame:
+    """Table visits of on-premise checks from their orders and current check version.
+
+    A check without a party size counts one guest for each of its ``lines``; those
+    without a bump time, which belong to no order, are few and are added here.
+    """
+    open_lines = lines.where(F.col("bumped_ts").isNull()).groupBy(*CHECK_KEY).agg(F.count_distinct("line_id").alias("n_open"))
     per_check = (
         ords.where(F.col("service") == "on")
         .groupBy("store_key", "business_date", "check_num")
@@ -140,7 +145,9 @@ def visits_from(ords: DataFrame, checks: DataFrame, grace_minutes: int = 10) ->
         "table_open_minutes", "guest_count",
     )
     dk = F.date_format("business_date", "yyyyMMdd").cast("int")
-    j = per_check.withColumn("date_key", dk).join(cur, on=CHECK_KEY, how="inner")
+    j = per_check.withColumn("date_key", dk).join(cur, on=CHECK_KEY, how="inner").join(
+        open_lines, on=CHECK_KEY, how="left"
+    )
     h, m = F.col("open_hour"), F.col("open_minute")
     next_day = (h < 4) | ((h == 4) & (m == 0))
     open_us = ((h.cast("long") * 60 + m.cast("long")) * 60_000_000) + F.when(
@@ -155,7 +162,7 @@ def visits_from(ords: DataFrame, checks: DataFrame, grace_minutes: int = 10) ->
     close = F.when(close.isNull() | (close <= F.col("last_bump")),
                    add_minutes("last_bump", grace_minutes)).otherwise(close)
     guests = F.when(F.col("guest_count") > 0, F.col("guest_count").cast("long")).otherwise(
-        F.col("n_lines")
+        F.col("n_lines") + F.coalesce(F.col("n_open"), F.lit(0))
     )
     return j.select(
         "store_key", "business_date", "check_num", "open_ts", close.alias("close_ts"),
@@ -219,8 +226,10 @@ visits AS (
              CAST(CASE WHEN c.guest_count > 0 THEN c.guest_count ELSE o.n_lines END AS BIGINT)
                AS guests
       FROM (SELECT store_key, business_date, check_num, max(bumped_ts) AS last_bump,
-                   sum(n_items) AS n_lines
-            FROM ords WHERE service = 'on' GROUP BY ALL) o
+                   (SELECT count(DISTINCT line_id) FROM kitchen_lines k
+                    WHERE k.store_key = ords.store_key AND k.business_date = ords.business_date
+                      AND k.check_num = ords.check_num) AS n_lines
+            FROM ords WHERE service = 'on' GROUP BY store_key, business_date, check_num) o
       JOIN cur_checks c
         ON c.store_key = o.store_key AND c.check_num = o.check_num
        AND c.date_key = CAST(strftime(o.business_date, '%Y%m%d') AS INTEGER)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kitchenload.functions.categories import daypart
 from kitchenload.functions.timefuncs import floor_to_slot, hhmm_label, holiday_flag, weekday
 from kitchenload.operators.kmeans import kmeans, rank_clusters, standardize, to_vectors
+from kitchenload.plans.base import materialize
 from kitchenload.plans.labor import store_labor_features_frame
 from kitchenload.plans.load import order_point_load_frame, stacked_load_curves
 from kitchenload.plans.slots import (
@@ -84,21 +85,60 @@ def slot_cluster_labels(spark: SparkSession, data_dir: str, k: int = 6, seed: in
     return write_table(labelled, f"{run}/labelled_items", partition_by=["business_date"])
 
 
-def load_curve_by_slot_class(
-    spark: SparkSession, data_dir: str, min_count: int = 14,
-    measures: tuple[str, ...] = ("total_orders", "total_items", "seated_guests"), k: int = 6, seed: int = 11,
-) -> DataFrame:
+def with_slot_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add the class of the typical-week slot in which each row's ``order_start_ts`` lies, null where it has none."""
+    slot = rows.withColumn("weekday", weekday("business_date")).withColumn("slot_time", hhmm_label(floor_to_slot("order_start_ts")))
+    return slot.join(classes, on=["store_key", *SLOT_ID], how="left").drop(*SLOT_ID)
+
+
+#: Levels with no more orders than this have no mean, as too few orders make it.
+CURVE_MIN_COUNTS = {"total_orders": 18, "total_items": 14, "seated_guests": 0}
+
+
+def load_curve_by_class(spark: SparkSession, data_dir: str, min_counts: dict[str, int] = CURVE_MIN_COUNTS,
+                        k: int = 6, seed: int = 11) -> DataFrame:
     """Order-time response to each load measure within every slot class of a store.
 
-    Orders in slots without a class (seen on holidays only) have class -1.
+    Orders in slots without a class (seen on holidays only) form a group with null
+    class.  The slot classes used are written.
     """
     t = Tables(spark, data_dir)
     classes, _ = cluster_slot_features(slot_features_frame(t), k, seed)
-    orders = order_point_load_frame(t).withColumn("weekday", weekday("business_date")).withColumn(
-        "slot_time", hhmm_label(floor_to_slot("order_start_ts"))
+    classes = write_table(classes, new_run_dir(spark, "load_curve_by_class") + "/slot_classes")
+    orders = with_slot_class(order_point_load_frame(t), classes)
+    curve = stacked_load_curves(orders, ["class"], list(min_counts), 0)
+    enough = F.lit(False)
+    for measure, least in min_counts.items():
+        enough = enough | ((F.col("measure") == measure) & (F.col("n_orders") > least))
+    return curve.withColumn("mean_minutes", F.when(enough, F.col("mean_minutes")))
+
+
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
+
+def class_centres(classes: DataFrame, features: DataFrame) -> DataFrame:
+    """Per store, class and feature: the number of slots and their unscaled mean.
+
+    Stores have different stations, so centres are rows, not columns.  A feature
+    that a slot lacks counts 0 there.
+    """
+    sizes = classes.groupBy("store_key", "class").agg(F.count(F.lit(1)).alias("n_slots"))
+    sums = classes.join(features, on=["store_key", *SLOT_ID]).groupBy("store_key", "class", "feature").agg(F.sum("value").alias("total"))
+    return sums.join(sizes, on=["store_key", "class"]).select(
+        "store_key", "class", "n_slots", "feature", (F.col("total") / F.col("n_slots")).alias("centre")
     )
-    orders = orders.join(classes, on=["store_key", *SLOT_ID], how="left").na.fill(-1, subset=["class"])
-    return stacked_load_curves(orders, ["class"], measures, min_count)
+
+
+def time_cluster_report(spark: SparkSession, data_dir: str, k: int = 6, seed: int = 11) -> DataFrame:
+    """Each store's week as a grid of slot classes, one row per time of day and one column
+    per weekday; the centre and size of every class are written."""
+    features = materialize(slot_features_frame(Tables(spark, data_dir)))
+    classes, _ = cluster_slot_features(features, k, seed)
+    run = new_run_dir(spark, "time_cluster_report")
+    classes = write_table(classes, f"{run}/slot_classes")
+    write_table(class_centres(classes, features), f"{run}/centres", reread=False)
+    days = [F.max(F.when(F.col("weekday") == i, F.col("class"))).alias(day) for i, day in enumerate(WEEKDAYS)]
+    return classes.groupBy("store_key", "slot_time").agg(*days)
 
 
 def bottleneck_features(t: Tables) -> DataFrame:

@@ -9,6 +9,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 from kitchenload.functions.categories import COMBO_SEPARATOR, EXPO_STATION, station_keyword_py
 from kitchenload.functions.mathfuncs import round_even
-from kitchenload.functions.timefuncs import weekday
+from kitchenload.functions.timefuncs import epoch_micros, from_epoch_micros, weekday
 from kitchenload.operators.intervals import point_concurrency
 from kitchenload.plans.base import ORDER_BASE_SQL, ORDER_KEY, STORE_DAY, materialize, orders
+from kitchenload.plans.load import ORDER_POINT_LOAD_SQL
 from kitchenload.session import new_run_dir
 from kitchenload.sources.extracts import (
     KITCHEN_ITEMS_SQL,
@@ -217,6 +219,40 @@ def orders_with_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select(*ORDER_KEY, "service", "order_seconds", "staff_total", "stations_staffed")
 
 
+# ---------------------------------------------------------------- plan against clock
+def covered_hours(start: str, end: str) -> F.Column:
+    """The full clock hours that an interval overlaps, as timestamps; null when it covers nothing."""
+    hour = F.lit(3_600_000_000)
+    first, last = epoch_micros(start), epoch_micros(end) - 1
+    hours = F.sequence(first - F.pmod(first, hour), last - F.pmod(last, hour), hour)
+    return F.when(F.col(end) > F.col(start), F.transform(hours, from_epoch_micros))
+
+
+def staffing_gap_frame(t: Tables) -> DataFrame:
+    station = assigned_station("location_name", kitchen_stations(t.stations))
+    key = [*STORE_DAY, "hour_start", "station_name"]
+
+    def present(rows: DataFrame, start: str, end: str, scheduled: bool) -> DataFrame:
+        rows = rows.withColumn("station_name", station).where(F.col("station_name").isNotNull())
+        return rows.select(
+            *STORE_DAY, F.explode(covered_hours(start, end)).alias("hour_start"), "station_name", "employee_num",
+            F.lit(scheduled).alias("scheduled"),
+        )
+
+    planned = present(t.shifts.dropDuplicates(["shift_id"]), "schedule_start", "schedule_end", True)
+    clocked = present(t.time_punches.dropDuplicates(["punch_id"]), "actual_start", "actual_end", False)
+    # Copies of an employee within an hour and station go first, so split shifts count once.
+    people = planned.unionByName(clocked).distinct().groupBy(*key).agg(
+        F.count_if("scheduled").alias("scheduled"), F.count_if(~F.col("scheduled")).alias("worked")
+    )
+    return people.withColumn("gap", F.col("worked") - F.col("scheduled"))
+
+
+def staffing_plan_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees scheduled against employees clocked in, per business day, hour and station."""
+    return staffing_gap_frame(Tables(spark, data_dir))
+
+
 # ---------------------------------------------------------------- labor hours
 def category_hours_wide_frame(t: Tables) -> DataFrame:
     ch = labor_category_frame(t).where(F.col("hour").isNotNull())
@@ -269,6 +305,17 @@ def order_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def station_hours_wide(t: Tables, stations: list[Station]) -> DataFrame:
+    """One row per store, date and clock hour with a column ``hrs_<station>`` for every kitchen station.
+
+    The columns come from the stations table, so they are the same on every day's data.
+    """
+    names = [s.name for s in stations]
+    minutes = station_minutes_frame(t, assign=False).groupBy("store_key", "business_date", "hour")
+    wide = minutes.pivot("station_name", names).agg(F.sum("station_minutes") / 60.0)
+    return wide.na.fill(0.0).withColumnsRenamed({name: f"hrs_{name}" for name in names})
+
+
 def items_with_station_minutes(t: Tables, items: DataFrame) -> DataFrame:
     m = station_minutes_frame(t, assign=True)
     x = items.withColumn("hour", F.hour("order_start_ts"))
@@ -301,28 +348,22 @@ def staffing_mixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixed_staffing_curve(spark: SparkSession, data_dir: str,
-                         levels: tuple[float, float, float] | None = None, min_count: int = 5) -> DataFrame:
+                         levels: Sequence[tuple[float, float, float]] | None = None, min_count: int = 5) -> DataFrame:
     """Median order minutes against concurrent orders with staffing held fixed.
 
-    ``levels`` is (cook, prep, server) whole hours; by default each store's
-    most frequent combination is used.
+    ``levels`` lists the (cook, prep, server) whole hours to hold; by default every
+    combination that occurs is held in turn.
     """
     from kitchenload.plans.load import order_point_load_frame
 
     t = Tables(spark, data_dir)
     x = orders_with_mix(t, order_point_load_frame(t))
+    mix = ["cook", "prep", "server"]
     if levels is not None:
-        kept = x.where((F.col("cook") == levels[0]) & (F.col("prep") == levels[1]) & (F.col("server") == levels[2]))
-    else:
-        mode = x.groupBy("store_key", "cook", "prep", "server").agg(F.count(F.lit(1)).alias("_n"))
-        top = mode.groupBy("store_key").agg(
-            F.max(F.struct("_n", (-F.col("cook")).alias("c"), (-F.col("prep")).alias("p"),
-                           (-F.col("server")).alias("s"))).alias("_m")
-        ).select("store_key", (-F.col("_m.c")).alias("cook"), (-F.col("_m.p")).alias("prep"),
-                 (-F.col("_m.s")).alias("server"))
-        kept = x.join(top, on=["store_key", "cook", "prep", "server"], how="left_semi")
+        held = spark.createDataFrame([tuple(map(float, level)) for level in levels], "cook double, prep double, server double")
+        x = x.join(F.broadcast(held.distinct()), on=mix, how="left_semi")
     return (
-        kept.groupBy("store_key", "total_orders")
+        x.groupBy("store_key", *mix, "total_orders")
         .agg(F.count(F.lit(1)).alias("n_orders"), F.median(F.col("order_seconds") / 60.0).alias("median_minutes"))
         .where(F.col("n_orders") > min_count)
     )
@@ -545,3 +586,39 @@ x AS (
 SELECT store_key, cook, prep, server, CAST(count(*) AS BIGINT) AS n_orders,
        count(*) / sum(count(*)) OVER (PARTITION BY store_key) AS share
 FROM x GROUP BY store_key, cook, prep, server"""
+
+FIXED_STAFFING_CURVE_SQL = STAFFING_MIXES_SQL[: STAFFING_MIXES_SQL.index("x AS (")].replace(ORDER_BASE_SQL, ORDER_POINT_LOAD_SQL) + """
+x AS (
+  SELECT pl.store_key, pl.total_orders, pl.order_seconds, round_even(coalesce(ch.cook_hrs, 0), 0) AS cook,
+         round_even(coalesce(ch.prep_hrs, 0), 0) AS prep, round_even(coalesce(ch.server_hrs, 0), 0) AS server
+  FROM pl JOIN ords o USING (store_key, business_date, check_num, order_minute)
+  LEFT JOIN ch ON ch.store_key = o.store_key AND ch.business_date = o.business_date AND ch.hour = hour(o.order_start_ts)
+)
+SELECT store_key, cook, prep, server, total_orders, CAST(count(*) AS BIGINT) AS n_orders,
+       quantile_cont(order_seconds / 60.0, 0.5) AS median_minutes
+FROM x GROUP BY ALL HAVING count(*) > 5"""
+
+STAFFING_PLAN_GAP_SQL = "WITH" + STATION_KEYWORDS_SQL + """,
+planned AS (
+  SELECT s.store_key, s.business_date, s.employee_num, s.schedule_start AS a, s.schedule_end AS b, k.station_name
+  FROM shifts s JOIN kw k ON contains(lower(s.location_name), k.keyword)
+  QUALIFY row_number() OVER (PARTITION BY s.shift_id
+                             ORDER BY k.combo, CASE WHEN k.combo THEN k.station_key ELSE -k.station_key END) = 1
+),
+people AS (
+  SELECT *, true AS scheduled FROM planned
+  UNION ALL
+  SELECT store_key, business_date, employee_num, actual_start, actual_end, station_name, false FROM asg
+),
+hours AS (
+  SELECT DISTINCT h.hour_start FROM people p,
+         unnest(generate_series(date_trunc('hour', p.a), p.b, INTERVAL 1 HOUR)) AS h(hour_start)
+),
+here AS (
+  SELECT p.store_key, p.business_date, h.hour_start, p.station_name,
+         count(DISTINCT employee_num) FILTER (WHERE scheduled) AS scheduled,
+         count(DISTINCT employee_num) FILTER (WHERE NOT scheduled) AS worked
+  FROM people p JOIN hours h ON p.a < h.hour_start + INTERVAL 1 HOUR AND p.b > h.hour_start AND p.b > p.a
+  GROUP BY ALL
+)
+SELECT *, worked - scheduled AS gap FROM here"""

@@ -100,6 +100,12 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def having(self, **frames: DataFrame) -> Tables:
+        """The same extracts with some of them replaced."""
+        other = Tables(self.spark, self.root)
+        other._cache = {**self._cache, **frames}
+        return other
+
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, index_column: str | None = None
                    ) -> DataFrame:

@@ -51,7 +51,12 @@ def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6) -> None:
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     assert len(got) == len(want), (len(got), len(want))
     g, w = _normalise(got, digits), _normalise(want, digits)
-    diff = (g != w).any(axis=1)
+    diff = pd.Series(False, index=g.index)
+    for c in g.columns:
+        a, b = (pd.to_numeric(x[c], errors="coerce") for x in (g, w))
+        # Rounding may part two values that differ by a hair.
+        near = (a - b).abs() <= 1.5 * 10.0**-digits if pd.api.types.is_float_dtype(got[c]) else False
+        diff |= (g[c] != w[c]) & ~near
     if diff.any():
         i = int(np.argmax(diff.values))
         raise AssertionError(f"first differing row {i}:\n{g.iloc[i].to_dict()}\n{w.iloc[i].to_dict()}")

@@ -41,10 +41,11 @@ def test_classifier_writes_metrics_of_both_sets(spark, data_dir):
 
 
 def test_slot_class_curves_hold_every_order(spark, data_dir):
-    curves = clusters.load_curve_by_slot_class(spark, data_dir, min_count=0)
+    curves = clusters.load_curve_by_class(spark, data_dir)
     counts = {r.measure: r.n for r in curves.groupBy("measure").agg(F.sum("n_orders").alias("n")).collect()}
     orders = load.order_point_load_frame(Tables(spark, data_dir)).count()
     assert counts == {"total_orders": orders, "total_items": orders, "seated_guests": orders}
+    assert curves.where("(mean_minutes is null) != (measure = 'total_orders' and n_orders <= 18 or measure = 'total_items' and n_orders <= 14)").count() == 0
 
 
 def test_scenarios_by_class_have_every_combination(spark, data_dir):
