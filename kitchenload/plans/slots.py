@@ -147,9 +147,9 @@ def common_peak_slots(spark: SparkSession, data_dir: str, k: int = 8) -> DataFra
     return counts.orderBy(F.col("n_stores").desc(), "weekday", "slot_time").limit(k)
 
 
-def slot_features_frame(t: Tables) -> DataFrame:
+def slot_features_frame(t: Tables, slots: DataFrame | None = None) -> DataFrame:
     """Long table of per-store typical-week features: load means and station item shares."""
-    slots = slot_load_frame(t)
+    slots = slots if slots is not None else slot_load_frame(t)
     prof = weekly_profile_frame(t, slots)
     normal = with_week_position(slots.where(F.col("holiday") == 0)).select(
         *SLOT_KEY, "weekday", "slot_time"
