@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from kitchenload.llm.components import connected_components
 from kitchenload.llm.storage import read_table, shuffle_partitions, stage
-from kitchenload.llm.words import Texts, as_texts, blocks, list_column, mix64, sequence_hashes, whole_hashes
+from kitchenload.llm.words import Texts, as_texts, blocks, list_column, mix64, release_memory, sequence_hashes, whole_hashes
 
 #: Documents of one comparison block, and about how many shingles they have together.
 BLOCK_DOCS, BLOCK_SHINGLES = 500, 1_000_000
@@ -106,6 +106,7 @@ def _distinct_sets(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
 def _bucket_shingles(key: tuple, rows: pa.Table) -> pa.Table:
     _, shingles, _ = _distinct_sets(rows)
     shingles, sets = np.unique(shingles, return_counts=True)
+    release_memory()
     return pa.table({"bucket": np.full(len(sets), key[0].as_py(), np.int32), "shingle": shingles, "sets": sets.astype(np.int64)})
 
 
@@ -126,6 +127,7 @@ def _candidates(rows: pa.Table, shared: pa.Table) -> pa.Table:
                 rare = rare[often[rare] > 1]
                 found.append(shingles[a:b][rare])
                 nodes.append(np.full(len(rare), node))
+    release_memory()
     return pa.table({"node": np.concatenate(nodes), "shingle": np.concatenate(found)})
 
 

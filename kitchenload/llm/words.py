@@ -8,6 +8,7 @@ concatenated bytes of several documents and the offsets between them.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 WORD_SPLIT = "[\\x20\\x09-\\x0D]+"
 BLANKS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 #: Text bytes handled at once; a longer document makes a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _IS_BLANK = np.zeros(256, bool)
 _IS_BLANK[list(BLANKS)] = True
@@ -137,6 +138,14 @@ def as_texts(column: pa.Array) -> Texts:
     return Texts(raw, at - at[0])
 
 
+def release_memory() -> None:
+    """Give memory that finished work has freed back to the system; Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library keeps freed memory this way
+    if trim:
+        trim(0)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds at most ``limit`` text bytes, or one document."""
     for batch in batches:
@@ -150,6 +159,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(start + 1, int(np.searchsorted(done, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
 
 
 def list_column(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
