@@ -22,11 +22,11 @@ def write_table(
 ) -> DataFrame:
     """Write ``df`` to ``path`` (which must not exist yet) and return the written table."""
     if partition_by:
-        # Co-locate each output partition's rows so every task writes few files.
+        # Tasks take neighbouring dates, so each writes a file for few of them.
         # Store is added to the hash key when present, so one busy date is still
         # spread over many tasks, each holding whole store-days.
         spread = [c for c in partition_by] + (["store_key"] if "store_key" in df.columns else [])
-        df_out = df.repartition(*spread)
+        df_out = df.repartitionByRange(*spread)
     else:
         df_out = df
     writer = df_out.write.mode("errorifexists").format(fmt)
