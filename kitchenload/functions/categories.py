@@ -58,14 +58,6 @@ def busy_holiday(group: str | Column) -> Column:
     return F.when(_c(group).isin(*BUSY_HOLIDAYS), 1).otherwise(0)
 
 
-def station_keyword(name: str | Column) -> Column:
-    """Lower-cased station name with the spelling folds applied."""
-    kw = F.lower(_c(name))
-    for a, b in STATION_KEYWORD_FOLDS:
-        kw = F.replace(kw, F.lit(a), F.lit(b))
-    return kw
-
-
 def station_keyword_py(name: str) -> str:
     kw = name.lower()
     for a, b in STATION_KEYWORD_FOLDS:

@@ -7,14 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    return F.try_divide(num.cast("double"), den.cast("double"))
-
-
 def round_even(x: Column, digits: int = 0) -> Column:
     """Round half to even, as pandas and NumPy do."""
     return F.bround(x.cast("double"), digits)
-
-
-def nan_to_null(x: Column) -> Column:
-    return F.when(F.isnan(x), None).otherwise(x)

@@ -85,11 +85,6 @@ def floor_to_slot(ts: str | Column, minutes: int = SLOT_MINUTES) -> Column:
     return from_epoch_micros(us - F.pmod(us, F.lit(width)))
 
 
-def slot_index(ts: str | Column, minutes: int = SLOT_MINUTES) -> Column:
-    """Slot number since the epoch (floor)."""
-    return F.floor(epoch_micros(ts) / F.lit(minutes * MICROS_PER_MINUTE)).cast("long")
-
-
 def business_clock(hour: Column, minute: Column) -> Column:
     """Clock value h + m/60, plus 24 when the time is at or before 04:00."""
     base = hour.cast("double") + minute.cast("double") / 60.0
