@@ -128,6 +128,20 @@ def orders(t: Tables) -> DataFrame:
     )
 
 
+def table_opened() -> F.Column:
+    """When a table was opened, from its check's clock time; early hours belong to the night after the business date."""
+    h, m = F.col("open_hour"), F.col("open_minute")
+    next_day = (h < 4) | ((h == 4) & (m == 0))
+    open_us = (h.cast("long") * 60 + m.cast("long")) * 60_000_000 + F.when(next_day, F.lit(86_400_000_000)).otherwise(F.lit(0))
+    return add_micros(F.col("business_date").cast("timestamp_ntz"), open_us)
+
+
+def table_closed(minutes: str, grace_minutes: int = 10) -> F.Column:
+    """``open_ts`` plus the table's ``minutes``, or shortly after ``last_bump`` when that is later or minutes are missing."""
+    close = F.timestamp_add("MICROSECOND", F.round(F.col(minutes) * 60_000_000).cast("long"), F.col("open_ts"))
+    return F.when(close.isNull() | (close <= F.col("last_bump")), add_minutes("last_bump", grace_minutes)).otherwise(close)
+
+
 def visits_from(ords: DataFrame, checks: DataFrame, lines: DataFrame, grace_minutes: int = 10) -> DataFrame:
     """Table visits of on-premise checks from their orders and current check version.
 
@@ -148,19 +162,8 @@ def visits_from(ords: DataFrame, checks: DataFrame, lines: DataFrame, grace_minu
     j = per_check.withColumn("date_key", dk).join(cur, on=CHECK_KEY, how="inner").join(
         open_lines, on=CHECK_KEY, how="left"
     )
-    h, m = F.col("open_hour"), F.col("open_minute")
-    next_day = (h < 4) | ((h == 4) & (m == 0))
-    open_us = ((h.cast("long") * 60 + m.cast("long")) * 60_000_000) + F.when(
-        next_day, F.lit(86_400_000_000)
-    ).otherwise(F.lit(0))
-    open_ts = add_micros(F.col("business_date").cast("timestamp_ntz"), open_us)
-    j = j.withColumn("open_ts", open_ts)
-    close = F.timestamp_add(
-        "MICROSECOND", F.round(F.col("table_open_minutes") * 60_000_000).cast("long"),
-        F.col("open_ts"),
-    )
-    close = F.when(close.isNull() | (close <= F.col("last_bump")),
-                   add_minutes("last_bump", grace_minutes)).otherwise(close)
+    j = j.withColumn("open_ts", table_opened())
+    close = table_closed("table_open_minutes", grace_minutes)
     guests = F.when(F.col("guest_count") > 0, F.col("guest_count").cast("long")).otherwise(
         F.col("n_lines") + F.coalesce(F.col("n_open"), F.lit(0))
     )

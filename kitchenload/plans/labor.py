@@ -454,6 +454,23 @@ def demand_vs_labor(spark: SparkSession, data_dir: str, from_hour: int = 10) ->
     )
 
 
+def station_demand_vs_labor(spark: SparkSession, data_dir: str, from_hour: int = 10) -> DataFrame:
+    """Typical demand, labor hours and item times at each station, per store, weekday and hour.
+
+    Every line weighs the same, so busy days weigh more; hours after midnight are before
+    ``from_hour`` and drop out.
+    """
+    from kitchenload.plans.station import station_load_frame
+
+    t = Tables(spark, data_dir)
+    lines = items_with_station_minutes(t, station_load_frame(kitchen_items_frame(t))).where(F.col("hour") >= from_hour)
+    return lines.groupBy("store_key", "station_name", weekday("business_date").alias("weekday"), "hour").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.avg("item_at_station").alias("mean_items"),
+        F.avg(F.col("station_minutes") / 60.0).alias("mean_labor_hours"), F.avg("ticket_time").alias("mean_ticket"),
+        F.avg("cook_time").alias("mean_cook"), F.avg("order_time").alias("mean_order"),
+    )
+
+
 def store_labor_features_frame(t: Tables) -> DataFrame:
     x = with_labor_hours(kitchen_items_frame(t), category_hours_wide_frame(t), how="inner")
     return x.groupBy("store_key").agg(
@@ -622,3 +639,25 @@ here AS (
   GROUP BY ALL
 )
 SELECT *, worked - scheduled AS gap FROM here"""
+
+STATION_DEMAND_VS_LABOR_SQL = "WITH m AS (" + ITEM_STATION_MINUTES_SQL + """),
+live AS (
+  SELECT i.*, m.hour, m.station_minutes
+  FROM m JOIN (SELECT * FROM kitchen_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_ts) = 1) i USING (line_id)
+  WHERE i.bumped_ts IS NOT NULL
+),
+sl AS (
+  SELECT a.line_id, count(*) AS items
+  FROM (SELECT live.*, station_name FROM live JOIN stations USING (station_key)) a
+  JOIN (SELECT live.*, station_name FROM live JOIN stations USING (station_key)) b
+    ON a.store_key = b.store_key AND a.business_date = b.business_date AND a.station_name = b.station_name
+   AND b.cooking_ts < a.cooking_ts AND b.bumped_ts > a.cooking_ts
+  GROUP BY a.line_id
+)
+SELECT l.store_key, s.station_name, CAST(isodow(l.business_date) - 1 AS INTEGER) AS weekday, l.hour,
+       count(*) AS n_lines, avg(sl.items) AS mean_items, avg(l.station_minutes / 60.0) AS mean_labor_hours,
+       avg(epoch(date_trunc('second', l.bumped_ts)) - epoch(date_trunc('second', l.normal_ts))) AS mean_ticket,
+       avg(epoch(date_trunc('second', l.bumped_ts)) - epoch(date_trunc('second', l.cooking_ts))) AS mean_cook,
+       avg(epoch(date_trunc('second', l.bumped_ts)) - epoch(date_trunc('second', l.order_start_ts))) AS mean_order
+FROM live l JOIN sl USING (line_id) JOIN stations s USING (station_key)
+WHERE l.hour >= 10 GROUP BY ALL"""

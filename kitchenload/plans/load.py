@@ -55,13 +55,16 @@ def load_intervals(lines: DataFrame, ords: DataFrame, visits: DataFrame,
 
 
 def point_load(lines: DataFrame, ords: DataFrame, visits: DataFrame,
-               weights: list[str] | None = None) -> DataFrame:
+               weights: list[str] | None = None, probes: DataFrame | None = None) -> DataFrame:
     """Per order at t = order_minute: other checks' orders and lines in progress
-    (start <= t < end) and all seated guests (own party included)."""
+    (start <= t < end) and all seated guests (own party included).
+
+    ``probes`` names the order keys to answer for, by default those of ``ords``.
+    """
     weights = weights or LOAD_WEIGHTS
     ivl = load_intervals(lines, ords, visits, weights)
     counts = point_concurrency(
-        ivl, ords.select(*ORDER_KEY), keys=STORE_DAY, start="s", end="e",
+        ivl, (ords if probes is None else probes).select(*ORDER_KEY), keys=STORE_DAY, start="s", end="e",
         probe_time="order_minute", weights={w: w for w in weights}, probe_id=ORDER_KEY,
         exclude_same=["check_num"],
         exclude_weights=[w for w in weights if w != "seated_guests"],

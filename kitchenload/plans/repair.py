@@ -19,7 +19,7 @@ from kitchenload.functions.timefuncs import (
     weekday,
 )
 from kitchenload.operators.impute import Level, impute_cascade
-from kitchenload.plans.base import CHECK_KEY, current_checks, distinct_lines, orders_from_lines
+from kitchenload.plans.base import CHECK_KEY, current_checks, distinct_lines, orders_from_lines, table_opened
 from kitchenload.session import new_run_dir
 from kitchenload.sources.extracts import KITCHEN_ITEMS_SQL, kitchen_items_frame
 from kitchenload.sources.sinks import write_table
@@ -135,9 +135,10 @@ def ticket_time_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_ticket(items).select("line_id", "ticket_filled", "level")
 
 
-def impute_table(items: DataFrame) -> DataFrame:
-    g = guest_estimate_frame(items).select(*CHECK_DAY, "guests")
-    on = items.where(on_premise("channel_name")).join(g, on=CHECK_DAY, how="inner")
+def impute_table(items: DataFrame, guests: DataFrame | None = None) -> DataFrame:
+    """Fill table minutes; party sizes come from ``guests`` or, by default, from the items themselves."""
+    g = guest_estimate_frame(items) if guests is None else guests
+    on = items.where(on_premise("channel_name")).join(g.select(*CHECK_DAY, "guests"), on=CHECK_DAY, how="inner")
     df = with_week_keys(on.withColumn("table_valid", table_valid()))
     return impute_cascade(df, "line_id", "table_valid", table_levels(), out="table_filled")
 
@@ -361,12 +362,7 @@ def repaired_items_frame(t: Tables, min_product_lines: int = 100) -> DataFrame:
     bumped = F.timestamp_add(
         "MICROSECOND", F.round(F.col("ticket_filled") * 1_000_000).cast("long"), F.col("normal_ts")
     )
-    h, m = F.col("open_hour"), F.col("open_minute")
-    next_day = (h < 4) | ((h == 4) & (m == 0))
-    open_us = (h.cast("long") * 60 + m.cast("long")) * 60_000_000 + F.when(
-        next_day, F.lit(86_400_000_000)
-    ).otherwise(0)
-    open_ts = F.timestamp_add("MICROSECOND", open_us, F.col("business_date").cast("timestamp_ntz"))
+    open_ts = table_opened()
     close_ts = F.timestamp_add(
         "MICROSECOND", F.round(F.col("table_filled") * 60_000_000).cast("long"), open_ts
     )

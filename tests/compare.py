@@ -55,7 +55,7 @@ def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6) -> None:
     for c in g.columns:
         a, b = (pd.to_numeric(x[c], errors="coerce") for x in (g, w))
         # Rounding may part two values that differ by a hair.
-        near = (a - b).abs() <= 1.5 * 10.0**-digits if pd.api.types.is_float_dtype(got[c]) else False
+        near = (a - b).abs() <= 1.5 * 10.0**-digits if pd.api.types.is_float_dtype(got[c]) else pd.Series(False, index=g.index)
         diff |= (g[c] != w[c]) & ~near
     if diff.any():
         i = int(np.argmax(diff.values))
