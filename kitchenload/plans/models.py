@@ -535,12 +535,18 @@ def _fold_r2(mats: dict[int, tuple], fit) -> float:
     return float(np.nanmean(scores))
 
 
+NETWORK_PENALTIES = (0.5, 0.6, 0.7, 0.8, 0.9)
+NETWORK_WIDTHS = tuple(range(10, 140, 20))
+
+
 def grid_search_scores(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 7,
                        boost_rounds: int = 10) -> DataFrame:
     """Cross-validated mean R-squared per setting: a lasso grid (alpha 0 to 0.95),
-    fitted exactly from per-fold Gram matrices, and a boosting grid over the
-    minimum leaf size, fitted with MLlib's cross-validator on the same folds."""
+    fitted exactly from per-fold Gram matrices, a network grid (penalty 0.5 to 0.9,
+    10 to 130 units), trained in common passes over the orders, and a boosting grid
+    over the minimum leaf size, fitted with MLlib's cross-validator on the same folds."""
     from kitchenload.operators.linear import lasso_cd, lasso_raw_coefficients
+    from kitchenload.operators.network_grid import network_cv_scores
 
     rows = model_rows(Tables(spark, data_dir)).where(F.col("set") == "fit")
     mats = fold_grams(rows, folds, seed)
@@ -551,6 +557,9 @@ def grid_search_scores(spark: SparkSession, data_dir: str, folds: int = 5, seed:
         out.append(("lasso", f"alpha={alpha:.2f}", r2))
     rows = rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in ORDER_KEY]),
                                           F.lit(folds)).cast("int"))
+    mixed = rows.select(*FEATURES, "order_seconds", "fold", *ORDER_KEY).repartition(*ORDER_KEY).drop(*ORDER_KEY).checkpoint()
+    nets = network_cv_scores(mixed, FEATURES, "order_seconds", "fold", folds, NETWORK_PENALTIES, NETWORK_WIDTHS, seed)
+    out += [("network", f"alpha={a:.1f},width={w}", r2) for a, w, r2 in nets]
     ev = RegressionEvaluator(labelCol="order_seconds", metricName="r2")
     gbt = GBTRegressor(labelCol="order_seconds", maxIter=boost_rounds, maxDepth=6, seed=seed)
     ggrid = ParamGridBuilder().addGrid(gbt.minInstancesPerNode, [10, 40, 70, 100, 140]).build()
