@@ -159,39 +159,56 @@ def slot_overlap(
     ``start < slot_end`` and ``end > slot_start`` in the same ``keys``.
 
     Only slots present in ``spine`` (columns ``keys`` + ``slot_col``) are
-    reported; intervals are exploded over their touched slots clipped to the
-    first and last spine slot of their key, so the result is exact and the
-    fan-out is bounded.  Returns rows for (keys, slot, group_cols) with at
-    least one overlapping interval.
+    reported, as rows for (keys, slot, group_cols) with at least one
+    overlapping interval.  An interval counts at its first slot and is taken
+    off after its last one, so each gives two rows however long it is.  These
+    are summed per slot before they are shuffled: a busy key sends no more
+    rows than a quiet one, and only running sums remain to be computed for it.
     """
     keys, group_cols = list(keys), list(group_cols)
     weights = weights or {"n": None}
     width = slot_minutes * MICROS_PER_MINUTE
-    bounds = spine.groupBy(*keys).agg(
-        F.min(epoch_micros(slot_col)).alias("_lo"), F.max(epoch_micros(slot_col)).alias("_hi")
-    )
     # The condition is applied literally: an interval whose end precedes its
     # start still overlaps a slot that contains both instants.
-    ivl = intervals.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
-        *keys, *group_cols,
-        epoch_micros(start).alias("_s"), epoch_micros(end).alias("_e"),
+    first = (F.floor(epoch_micros(start) / F.lit(width)) * width).cast("long")
+    after = (F.ceil(epoch_micros(end) / F.lit(width)) * width).cast("long")
+    touched = intervals.select(
+        *keys, *group_cols, first.alias("_first"), after.alias("_after"), F.lit(1).cast("long").alias("_cover"),
         *[(F.coalesce(F.col(src).cast("long"), F.lit(0)) if src else F.lit(1).cast("long")).alias(n)
           for n, src in weights.items()],
+    ).where(F.col("_first") < F.col("_after"))
+    sums = ["_cover", *weights]
+    steps = (
+        touched.select(
+            *keys, *group_cols, *sums,
+            F.explode(F.array(
+                F.struct(F.col("_first").alias("at"), F.lit(1).alias("sign")),
+                F.struct(F.col("_after").alias("at"), F.lit(-1).alias("sign")),
+            )).alias("_step"),
+        )
+        .groupBy(*keys, *group_cols, F.col("_step.at").alias("_at"))
+        .agg(*[F.sum(F.col(n) * F.col("_step.sign")).alias(n) for n in sums])
+    )
+    in_time = Window.partitionBy(*keys, *group_cols).orderBy("_at")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = steps.select(
+        *keys, *group_cols, "_at", F.lead("_at").over(in_time).alias("_next"),
+        *[F.sum(n).over(so_far).alias(n) for n in sums],
+    ).where(F.col("_cover") > 0)
+    # Spans are cut to the spine's extent, so that a far-off end makes no slots of its own.
+    bounds = spine.groupBy(*keys).agg(
+        F.min(epoch_micros(slot_col)).alias("_lo"), F.max(epoch_micros(slot_col)).alias("_hi")
     )
-    # Slots with slot_start in (start - width, end): first and last such slot.
-    first = F.floor(F.col("_s") / F.lit(width)) * width
-    last = (F.ceil(F.col("_e") / F.lit(width)) - 1) * width
-    lo = F.greatest(first, F.col("_lo")).cast("long")
-    hi = F.least(last, F.col("_hi")).cast("long")
-    ex = (
-        ivl.join(bounds, on=keys, how="inner")
+    lo = F.greatest("_at", "_lo")
+    hi = F.least(F.col("_next") - width, F.col("_hi"))
+    agg = (
+        spans.join(bounds, on=keys, how="inner")
         .where(lo <= hi)
         .select(
             *keys, *group_cols, *weights,
             F.explode(F.sequence(lo, hi, F.lit(width).cast("long"))).alias("_slot_us"),
         )
     )
-    agg = ex.groupBy(*keys, "_slot_us", *group_cols).agg(*[F.sum(n).alias(n) for n in weights])
     sp = spine.select(*keys, F.col(slot_col), epoch_micros(slot_col).alias("_slot_us"))
     out = agg.join(sp, on=[*keys, "_slot_us"], how="inner")
     return out.select(*keys, slot_col, *group_cols, *weights)

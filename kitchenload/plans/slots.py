@@ -2,8 +2,8 @@
 
 The spine holds only *observed* slots: (store, business date, slot start)
 for every slot in which some line was rung.  Load per slot counts intervals
-overlapping the slot (start < slot end and end > slot start), computed by
-exploding each interval over its touched slots (see
+overlapping the slot (start < slot end and end > slot start), computed as
+running sums of what begins and ends in each slot (see
 :func:`kitchenload.operators.intervals.slot_overlap`).
 """
 

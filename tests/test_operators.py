@@ -122,6 +122,17 @@ def test_slot_overlap_equals_brute_force(spark):
         assert got.get((k, st), 0) == n
 
 
+def test_slot_overlap_by_group_with_a_far_off_end(spark):
+    """A close time years away fills the slots that exist and makes no others (made-up rows)."""
+    rows = [(1, "a", ts(12, 5), ts(12, 20), 2), (1, "a", ts(12, 10), dt.datetime(2031, 1, 1), 3),
+            (1, None, ts(12, 31), ts(12, 32), 0), (2, "a", ts(12, 0), ts(13, 0), 1), (1, "b", None, ts(13, 0), 1)]
+    ivl = spark.createDataFrame(rows, "k long, g string, s timestamp_ntz, e timestamp_ntz, w long")
+    spine = spark.createDataFrame([(1, ts(12, m)) for m in (0, 15, 30)], "k long, slot_start timestamp_ntz")
+    got = slot_overlap(ivl, spine, ["k"], "s", "e", weights={"w": "w"}, group_cols=["g"]).collect()
+    assert {(r.slot_start.minute, r.g, r.w) for r in got} == {(0, "a", 5), (15, "a", 5), (30, "a", 3), (30, None, 0)}
+    assert len(got) == 4
+
+
 def test_cascade_counts_earlier_fills(spark):
     rows = [(1, "x", 10.0), (2, "x", 20.0), (3, "x", None), (4, "y", 100.0), (5, "y", None)]
     df = spark.createDataFrame(rows, "id long, g string, v double").withColumn("all", F.lit(1))
