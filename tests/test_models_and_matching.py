@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from kitchenload.operators.kmeans import kmeans, rank_clusters, standardize, to_vectors
+from kitchenload.operators.kmeans import kmeans, kmeans_small_groups, rank_clusters, standardize, to_vectors
 from kitchenload.operators.linear import gram, lasso_cd, logistic_newton, ols_from_gram, predict, unpack
+from kitchenload.plans.clusters import cluster_slot_features
 from kitchenload.plans.labor import Station, assigned_station, matched_stations
 
 STATIONS = [Station(1, "BROILER", ("broil",)), Station(2, "FRY", ("fry",)),
@@ -130,3 +131,25 @@ def test_logistic_with_one_label_has_an_infinite_intercept(spark):
     assert [coef[1, "intercept"], coef[1, "a"]] == [-np.inf, 0.0]
     assert [coef[2, "intercept"], coef[2, "a"]] == [np.inf, 0.0]
     assert np.isfinite(coef[3, "intercept"]) and coef[3, "a"] > 0
+
+
+def test_small_groups_get_the_same_clusters(spark):
+    rng = np.random.default_rng(6)
+    rows = [(g, i, [float(v) for v in rng.integers(0, 9, 3)]) for g, n in ((1, 200), (2, 3), (3, 60)) for i in range(n)]
+    points = spark.createDataFrame([*rows, (None, 1, [1.0, 2.0, 3.0])], "g long, pid long, x array<double>").repartition(3)
+    want, _ = kmeans(points, ["g"], ["pid"], "x", 6)
+    got = kmeans_small_groups(points, ["g"], ["pid"], "x", 6)
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_slots_of_all_stores_are_clustered_in_few_jobs(spark):
+    """The number of Spark jobs must not depend on how long the slowest store takes to settle."""
+    rng = np.random.default_rng(7)
+    values = [(s, d, f"{h}:00", f, float(v)) for s in range(3) for d in range(7) for h in range(10, 22)
+              for f, v in zip(("guests", "items", "orders"), rng.normal(size=3))]
+    features = spark.createDataFrame(values, "store_key long, weekday int, slot_time string, feature string, value double")
+    spark.sparkContext.setJobGroup("slot clusters", "")
+    classes, _ = cluster_slot_features(features)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("slot clusters")
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(jobs) < 15 and classes.count() == 3 * 7 * 12
