@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from kitchenload.functions.timefuncs import business_clock, hour_from_label, round_to_minute
 from kitchenload.operators.impute import Level, impute_cascade
-from kitchenload.operators.intervals import point_concurrency, slot_overlap
+from kitchenload.operators.intervals import concurrency_on_grid, point_concurrency, slot_overlap
 from kitchenload.operators.sampling import uniform_sample
 from kitchenload.operators.trim import trim_pass
 
@@ -104,6 +104,22 @@ def test_sweep_equals_brute_force(spark):
             assert res[j] == (n, w), (j, strict)
 
 
+def test_sweep_on_whole_minutes_equals_brute_force(spark):
+    rng = random.Random(4)
+    rows = []
+    for _ in range(400):
+        s = rng.randint(0, 3000)  # made-up intervals, some empty, reversed or within one minute
+        rows.append((rng.randint(0, 2), rng.randint(0, 20), ts(10, 0, s), ts(10, 0, s + rng.randint(-90, 900)), rng.randint(1, 4)))
+    probes = {(rng.randint(0, 2), rng.randint(0, 20), ts(10, rng.randint(0, 55))) for _ in range(300)}
+    ivl = spark.createDataFrame(rows, "k long, c long, s timestamp_ntz, e timestamp_ntz, w long").withColumn("n", F.lit(1))
+    pr = spark.createDataFrame([*probes, (1, None, ts(10, 5))], "k long, c long, t timestamp_ntz")
+    got = concurrency_on_grid(ivl, pr, ["k"], "s", "e", "t", ["n", "w"], ["c"], ["n"]).collect()
+    assert len(got) == len(probes)
+    for r in got:
+        cover = [x for x in rows if x[0] == r.k and x[2] <= r.t < x[3]]
+        assert (r.n, r.w) == (sum(x[1] != r.c for x in cover), sum(x[4] for x in cover)), r
+
+
 def test_slot_overlap_equals_brute_force(spark):
     rng = random.Random(5)
     rows = []
